@@ -103,3 +103,22 @@ def cast_to_declared(df: DataFrame, declared: str | T.StructType) -> DataFrame:
         F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
+
+
+# Reference SQL (DuckDB dialect): lake types from the catalog of the source views.
+NORMALIZE_TYPES_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE WHEN data_type LIKE 'DECIMAL%' OR data_type IN ('DOUBLE', 'FLOAT', 'REAL') THEN 'double'
+            WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT') THEN 'bigint'
+            WHEN data_type = 'BOOLEAN' THEN 'boolean'
+            WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+            WHEN data_type = 'DATE' THEN 'date'
+            WHEN data_type = 'VARCHAR' THEN 'string'
+            ELSE lower(data_type) END AS lake_type
+FROM information_schema.columns
+WHERE table_name IN ('customers', 'products', 'shop_orders', 'order_items', 'order_changes')
+"""
+
+COERCE_DATE_COLUMNS_SQL = """
+SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, status FROM shop_orders
+"""

@@ -24,3 +24,15 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, base: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
     return {n: read_source(spark, base, n) for n in names}
+
+
+# Columns of the shop's source tables, in stored order.
+SHOP_COLUMNS = {
+    "customers": ["customer_id", "name", "email", "city", "state", "created_at"],
+    "products": ["product_id", "name", "category", "price"],
+    "shop_orders": ["order_id", "customer_id", "order_date", "status"],
+    "order_items": ["order_item_id", "order_id", "product_id", "quantity", "unit_price"],
+    "order_changes": ["change_id", "order_id", "op", "customer_id", "order_date", "status", "changed_at"],
+    "stock_counts": ["count_id", "file_name", "produto", "estoque_atual"],
+    "landing_files": ["file_id", "file_name", "dropped_at", "body"],
+}
