@@ -101,6 +101,11 @@ class Lake:
         fs.delete(p, True)
         self._made.discard(path)
 
+    @property
+    def landing_root(self) -> str:
+        """Folder for dropped files; not catalogued."""
+        return f"{self.root}/landing"
+
     def layer_path(self, layer: str) -> str:
         return f"{self.root}/{valid_name(layer, 'layer')}"
 
