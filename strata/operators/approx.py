@@ -1,6 +1,6 @@
 """Approximate aggregates and repeatable sampling over completed sales.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's
+Distinct counts use DataSketches HLL sketches and quantiles use Spark's
 Greenwald-Khanna style ``percentile_approx``: both merge partial sketches
 map-side, so a day or month with a third of all rows costs no more than any
 other.  Sampling decides each order from a hash of (seed, order_id), which is
@@ -18,10 +18,16 @@ from strata.operators.analytics import order_values
 _HASH_RANGE = float(1 << 53)
 
 
-def approx_distinct_customers_by_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per day (relative std. error ``rsd``)."""
-    return sales.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate"))
+def approx_distinct_customers_by_day(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per day.
+
+    A DataSketches HLL sketch per day (``2^lg_k`` buckets, relative standard
+    error about 1.04 / sqrt(2^lg_k), 0.8% at the default) keeps small days in
+    its near-exact list mode, so quiet days are not off by a collision.
+    Sketches merge map-side like any partial aggregate.
+    """
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_k)
+    return sales.groupBy("order_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("buyers_estimate"))
 
 
 def approx_order_value_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
