@@ -187,6 +187,20 @@ class Lake:
                 self.replaced.append(old)
         return self.read_table(layer, table)
 
+    def publish_many(self, frames: dict[tuple[str, str], DataFrame], max_parallel: int = 4) -> dict:
+        """Publish independent tables as concurrent Spark jobs.
+
+        Small tables alone leave most executors idle; running their writes
+        side by side fills the cluster.  Each table still gets its own staged
+        swap.  Returns the read-back frames by (layer, table).
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        for layer in {layer for layer, _ in frames}:
+            self.ensure_layer(layer)
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+            futures = {key: pool.submit(self.publish, df, *key) for key, df in frames.items()}
+            return {key: f.result() for key, f in futures.items()}
+
     def publish_declared(self, df: DataFrame, layer: str, table: str,
                          declared: str | T.StructType) -> DataFrame:
         """Publish with caller-declared column types.

@@ -19,6 +19,12 @@ _HASH_RANGE = float(1 << 53)
 
 
 def approx_distinct_customers_by_day(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Works on silver sales rows or on the order summary (both carry
+    order_date and customer_id)."""
+    return _distinct_customers(sales, lg_k)
+
+
+def _distinct_customers(sales: DataFrame, lg_k: int) -> DataFrame:
     """Estimated distinct buying customers per day.
 
     A DataSketches HLL sketch per day (``2^lg_k`` buckets, relative standard
@@ -31,11 +37,16 @@ def approx_distinct_customers_by_day(sales: DataFrame, lg_k: int = 14) -> DataFr
 
 
 def approx_order_value_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order value per month.
+    """Approximate median, 90th and 99th percentile of order value per month."""
+    return order_value_quantiles(order_values(sales), accuracy)
+
+
+def order_value_quantiles(order_summary: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Quantiles from the order summary.
 
     Rank error is at most n / accuracy; each result is an actual order value.
     """
-    orders = (order_values(sales).where(F.col("value").isNotNull())
+    orders = (order_summary.where(F.col("value").isNotNull())
               .select(F.trunc("order_date", "month").cast("date").alias("month"),
                       F.col("value").cast("double").alias("value")))
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
@@ -71,7 +82,13 @@ def sample_orders_by_state(sales: DataFrame, fraction: float = 0.01, seed: int =
     always gives the same orders.
     """
     orders = sales.select("order_id", "customer_state", "order_date").dropDuplicates(["order_id"])
-    return orders.where(sample_unit(F.col("order_id"), seed) < fraction)
+    return sample_orders(orders, fraction, seed)
+
+
+def sample_orders(order_summary: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """Sample from the order summary (one row per order already)."""
+    return (order_summary.select("order_id", "customer_state", "order_date")
+            .where(sample_unit(F.col("order_id"), seed) < fraction))
 
 
 # Reference SQL (DuckDB dialect) with the exact values these estimate, used by the tests.

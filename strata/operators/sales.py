@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import exact_sum, line_total
+from strata.functions.money import exact_sum, line_total, money
 
 COMPLETED = "concluido"
 
@@ -58,12 +58,50 @@ def silver_sales(items: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
+ORDER_SUMMARY_KEYS = ["order_id", "order_date", "customer_id", "customer_name", "customer_city", "customer_state"]
+
+
+def order_summary(items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per completed order with at least one silver line: its day,
+    customer, line count, units and exact value (decimal; null if no line is
+    priced).
+
+    Equal to aggregating ``silver_sales`` per order, but planned for scale:
+    lines meet the product catalog in a broadcast, collapse to one row per
+    order with a map-side partial aggregation (a few lines become one row
+    before the shuffle), and that shuffle on order_id is reused by the join
+    with the completed orders.
+    """
+    per_order = (items.select("order_id", "product_id", "quantity", "unit_price")
+                 .join(products.select("product_id"), "product_id")
+                 .groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.sum("quantity").cast("bigint").alias("units"),
+                      F.sum(line_total("quantity", "unit_price")).alias("value")))
+    cust = customers.select("customer_id", F.col("name").alias("customer_name"),
+                            F.col("city").alias("customer_city"), F.col("state").alias("customer_state"))
+    done = completed_orders(orders).join(cust, "customer_id").select(*ORDER_SUMMARY_KEYS)
+    return per_order.join(done, "order_id").select(*ORDER_SUMMARY_KEYS, "lines", "units", "value")
+
+
+def orders_of_sales(sales: DataFrame) -> DataFrame:
+    """The order summary computed from silver sales rows."""
+    return (sales.groupBy(*ORDER_SUMMARY_KEYS)
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+                 F.sum(money("item_total")).alias("value")))
+
+
+def sales_by_day_of_orders(orders: DataFrame) -> DataFrame:
+    """Gold sales by day from the order summary, oldest first."""
+    return (orders.groupBy("order_date")
+            .agg(F.count(F.lit(1)).alias("num_pedidos"), F.sum("value").cast("double").alias("receita"))
+            .orderBy("order_date"))
+
+
 def sales_by_day(sales: DataFrame) -> DataFrame:
     """Completed orders and exact revenue per day, oldest first."""
-    return (sales.groupBy("order_date")
-            .agg(F.count_distinct("order_id").alias("num_pedidos"),
-                 exact_sum("item_total").alias("receita"))
-            .orderBy("order_date"))
+    per_order = sales.groupBy("order_id", "order_date").agg(F.sum(money("item_total")).alias("value"))
+    return sales_by_day_of_orders(per_order)
 
 
 def sales_by_category(sales: DataFrame) -> DataFrame:
@@ -79,11 +117,19 @@ def revenue_by_customer(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_name").agg(exact_sum("item_total").alias("receita"))
 
 
+def revenue_by_customer_of_orders(orders: DataFrame) -> DataFrame:
+    """Revenue per customer name from the order summary."""
+    return orders.groupBy("customer_name").agg(F.sum("value").cast("double").alias("receita"))
+
+
+def top_names(revenue: DataFrame, k: int = 3) -> DataFrame:
+    """The k names with the highest revenue; null revenue last, ties by name."""
+    return revenue.orderBy(F.desc_nulls_last("receita"), F.asc_nulls_last("customer_name")).limit(k)
+
+
 def top_customers(sales: DataFrame, k: int = 3) -> DataFrame:
     """The k names with the highest revenue; null revenue last, ties by name."""
-    return (revenue_by_customer(sales)
-            .orderBy(F.desc_nulls_last("receita"), F.asc_nulls_last("customer_name"))
-            .limit(k))
+    return top_names(revenue_by_customer(sales), k)
 
 
 def project_filter(items: DataFrame, orders: DataFrame) -> DataFrame:

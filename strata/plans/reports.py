@@ -90,20 +90,27 @@ def run_top_products_per_category(spark: SparkSession, source_dir: str) -> DataF
     return A.top_products_per_category(_silver(spark, source_dir))
 
 
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per completed order (see ``strata.operators.sales.order_summary``)."""
+    items, orders, products, customers = sources(
+        spark, source_dir, "order_items", "shop_orders", "products", "customers")
+    return S.order_summary(items, orders, products, customers)
+
+
 def run_order_value_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.order_value_by_day(_silver(spark, source_dir))
+    return A.order_value_by_day_of_orders(order_summary(spark, source_dir))
 
 
 def run_customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.customer_rfm(_silver(spark, source_dir))
+    return A.customer_rfm_of_orders(order_summary(spark, source_dir))
 
 
 def run_monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.monthly_cohort_retention(_silver(spark, source_dir))
+    return A.monthly_cohort_retention_of_orders(order_summary(spark, source_dir))
 
 
 def run_customer_lifetime_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.customer_lifetime_stats(_silver(spark, source_dir))
+    return A.customer_lifetime_stats_of_orders(order_summary(spark, source_dir))
 
 
 def run_cancellation_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

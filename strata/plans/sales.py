@@ -43,11 +43,11 @@ def bronze_ingest(lake: Lake, tables: dict[str, DataFrame]) -> DataFrame:
     count is read from the written Parquet footers, not by a second scan of
     the source.
     """
-    counts = []
-    for name, df in tables.items():
-        published = lake.publish_declared(coerce_date_columns(df), "bronze", name,
-                                          BRONZE_DECLARED[name])
-        counts.append((name, published.count()))
+    from strata.functions.types import cast_to_declared
+    frames = {("bronze", name): cast_to_declared(coerce_date_columns(df), BRONZE_DECLARED[name])
+              for name, df in tables.items()}
+    published = lake.publish_many(frames)
+    counts = [(name, published[("bronze", name)].count()) for name in tables]
     return lake.spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -61,9 +61,9 @@ def build_silver_sales(lake: Lake) -> DataFrame:
 def build_gold_sales(lake: Lake) -> dict[str, DataFrame]:
     """Publish gold.sales_by_day and gold.sales_by_category from silver.sales."""
     silver = lake.table("silver", "sales")
-    by_day = lake.publish(S.sales_by_day(silver), "gold", "sales_by_day")
-    by_cat = lake.publish(S.sales_by_category(silver), "gold", "sales_by_category")
-    return {"sales_by_day": by_day, "sales_by_category": by_cat}
+    out = lake.publish_many({("gold", "sales_by_day"): S.sales_by_day(silver),
+                             ("gold", "sales_by_category"): S.sales_by_category(silver)})
+    return {"sales_by_day": out[("gold", "sales_by_day")], "sales_by_category": out[("gold", "sales_by_category")]}
 
 
 def sales_refresh(lake: Lake, tables: dict[str, DataFrame]) -> DataFrame:
@@ -99,9 +99,15 @@ def run_silver_sales(spark: SparkSession, source_dir: str, lake_root: str | None
     return lake.publish(_silver_from_sources(spark, source_dir), "silver", "sales")
 
 
+def _orders_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    items, orders, products, customers = sources(
+        spark, source_dir, "order_items", "shop_orders", "products", "customers")
+    return S.order_summary(items, orders, products, customers)
+
+
 def run_gold_sales_by_day(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = open_lake(spark, lake_root)
-    out = lake.publish(S.sales_by_day(_silver_from_sources(spark, source_dir)), "gold", "sales_by_day")
+    out = lake.publish(S.sales_by_day_of_orders(_orders_from_sources(spark, source_dir)), "gold", "sales_by_day")
     return out.orderBy("order_date")
 
 
@@ -114,12 +120,13 @@ def run_gold_sales_by_category(spark: SparkSession, source_dir: str,
 
 
 def run_revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.revenue_by_customer(_silver_from_sources(spark, source_dir))
+    return S.revenue_by_customer_of_orders(_orders_from_sources(spark, source_dir))
 
 
 def run_gold_top_customers(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = open_lake(spark, lake_root)
-    out = lake.publish(S.top_customers(_silver_from_sources(spark, source_dir)), "gold", "top_clientes")
+    top = S.top_names(S.revenue_by_customer_of_orders(_orders_from_sources(spark, source_dir)))
+    out = lake.publish(top, "gold", "top_clientes")
     return out.orderBy(F.desc_nulls_last("receita"), F.asc_nulls_last("customer_name"))
 
 
