@@ -112,3 +112,10 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, order_id,
        CAST(SUM(CAST(item_total AS DECIMAL(38,2))) AS DOUBLE) AS value
 FROM ({_silver()}) s GROUP BY 1, 2 HAVING value IS NOT NULL
 """
+
+TOP_PRODUCTS_BY_LINES_SQL = """
+SELECT product_id, CAST(lines AS DOUBLE) AS est_lines FROM (
+  SELECT product_id, COUNT(*) AS lines, SUM(COUNT(*)) OVER () AS n
+  FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id)
+WHERE lines >= 0.01 * n
+"""

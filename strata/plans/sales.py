@@ -51,6 +51,28 @@ def bronze_ingest(lake: Lake, tables: dict[str, DataFrame]) -> DataFrame:
     return lake.spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+# Key column of each bronze table, used to split database extracts into ranges.
+BRONZE_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id",
+               "order_items": "order_item_id"}
+
+
+def bronze_ingest_from_database(lake: Lake, jdbc_url: str, source_tables: dict[str, str] | None = None,
+                                num_partitions: int = 8) -> DataFrame:
+    """Snapshot database tables into bronze: each extract is read in parallel
+    key ranges, then published with declared types like ``bronze_ingest``.
+
+    ``source_tables`` maps bronze names to database table names (by default
+    the same names, with ``orders`` read from ``shop_orders``).
+    """
+    from strata.sources import jdbc
+    names = source_tables or {"customers": "customers", "products": "products", "orders": "shop_orders",
+                              "order_items": "order_items"}
+    frames = {name: jdbc.read_table(lake.spark, jdbc_url, table, key=BRONZE_KEYS[name],
+                                    num_partitions=num_partitions)
+              for name, table in names.items()}
+    return bronze_ingest(lake, frames)
+
+
 def build_silver_sales(lake: Lake) -> DataFrame:
     """Publish silver.sales from the bronze tables."""
     b = {n: lake.table("bronze", n) for n in BRONZE_DECLARED}
@@ -133,3 +155,12 @@ def run_gold_top_customers(spark: SparkSession, source_dir: str, lake_root: str
 def run_project_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     items, orders = sources(spark, source_dir, "order_items", "shop_orders")
     return S.project_filter(items, orders)
+
+
+# Reference SQL (DuckDB dialect) for the bronze row counts, used by the tests.
+BRONZE_COUNTS_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
+"""
