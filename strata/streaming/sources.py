@@ -40,6 +40,19 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream files dropped into a landing folder, one row per file:
+    (file_id, file_name, body, dropped_at).  file_id is a hash of the path."""
+    from pyspark.sql import functions as F
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(folder).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
+                                     F.col("_metadata.file_modification_time").alias("mtime"))
+    return raw.select(F.xxhash64("path").alias("file_id"), F.substring_index("path", "/", -1).alias("file_name"),
+                      "body", F.col("mtime").cast("timestamp_ntz").alias("dropped_at"))
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

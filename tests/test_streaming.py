@@ -73,3 +73,21 @@ def test_landing_ingest_exactly_once(spark, small_dir):
     got = sorted(J.ingested_records(lake, sink).collect())
     assert got == sorted(L.landing_records(L.parse_landing_files(files)).select(
         "file_id", "record_no", "produto", "estoque_atual", "dropped_at").collect())
+
+
+def test_landing_folder_stream_ingests_each_file_once(spark, tmp_path):
+    from strata.streaming.sources import stream_landing_folder
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    drop = tmp_path / "landing"
+    drop.mkdir()
+    sink, ckpt = lake.table_path("bronze", "landing_parsed"), str(tmp_path / "ckpt")
+    # Made-up stock files arriving in two waves.
+    (drop / "a.csv").write_text("produto,estoque_atual\nx,1\ny,2\n", encoding="utf-8")
+    run_until_caught_up(J.start_landing_ingest(stream_landing_folder(spark, str(drop)), sink, ckpt))
+    (drop / "b.json").write_text('[{"produto": "z", "estoque_atual": 3}]', encoding="utf-8")
+    (drop / "c.csv").write_text('produto,estoque_atual\n"sem fim,1\n', encoding="utf-8")
+    run_until_caught_up(J.start_landing_ingest(stream_landing_folder(spark, str(drop)), sink, ckpt))
+    run_until_caught_up(J.start_landing_ingest(stream_landing_folder(spark, str(drop)), sink, ckpt))
+    recs = sorted((r.produto, r.estoque_atual) for r in J.ingested_records(lake, sink).collect())
+    assert recs == [("x", 1), ("y", 2), ("z", 3)]
+    assert [r.file_name for r in J.ingested_quarantine(lake, sink).collect()] == ["c.csv"]
