@@ -26,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.types import cast_to_declared
 
@@ -310,6 +309,3 @@ class Lake:
         return (out.groupBy("layer", "table_name")
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")))
 
-
-def is_missing_table_error(exc: Exception) -> bool:
-    return isinstance(exc, AnalysisException) and "TABLE_OR_VIEW_NOT_FOUND" in str(exc)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import money
 from strata.operators.analytics import order_values
 
 _HASH_RANGE = float(1 << 53)
