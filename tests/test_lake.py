@@ -107,7 +107,7 @@ def test_read_by_path_after_unregister_many_files(spark, lake):
 
 
 def test_inventory_lists_tables_with_data(spark, lake):
-    assert lake.inventory().count() == 0 or True
+    assert lake.inventory().count() == 0
     lake.publish(frame(spark, [(1, "a")]), "bronze", "a")
     lake.publish(frame(spark, [(1, "a")]), "gold", "b")
     inv = {(r.layer, r.table_name): (r.files, r.bytes) for r in lake.inventory().collect()}
@@ -118,3 +118,13 @@ def test_inventory_lists_tables_with_data(spark, lake):
 def test_inventory_of_missing_root_is_empty(spark):
     from strata.lake import Lake
     assert Lake(spark, "/tmp/strata-no-such-root-xyz").inventory().count() == 0
+
+
+def test_sales_refresh_rerun_gives_identical_tables(spark, small_dir, lake):
+    from strata.plans.sales import _source_tables, sales_refresh
+    tables = _source_tables(spark, small_dir)
+    sales_refresh(lake, tables)
+    names = ["bronze.orders", "silver.sales", "gold.sales_by_day", "gold.sales_by_category"]
+    first = {n: sorted(lake.table(*n.split(".")).collect(), key=repr) for n in names}
+    sales_refresh(lake, tables)
+    assert {n: sorted(lake.table(*n.split(".")).collect(), key=repr) for n in names} == first
