@@ -3,13 +3,13 @@
 Exactly-once across stops and restarts comes from Spark itself: the file
 source logs which files each micro-batch read, stateful operators (dedup,
 aggregation) keep their state in the checkpoint, and every sink is idempotent
-for a replayed batch (the Parquet file sink's commit log, or a full staged
-replace of a small gold table, or a key-wise upsert).
+for a replayed batch (the Parquet file sink's commit log, a full staged
+replace of a small gold table, or an append whose repeats the reader ignores).
 
 The kept gold tables are aggregates whose size is bounded by the calendar or
 the catalog (days, hours x change kinds, categories), so they are written in
-complete mode; the order merge keeps one state row per order and upserts only
-the orders a batch touched.
+complete mode.  The order merge appends each batch's latest changes to a log
+and resolves the log (a per-order maximum) when current orders are published.
 """
 
 from __future__ import annotations
@@ -51,29 +51,29 @@ def ingested_quarantine(lake: Lake, sink_path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- orders
-def start_orders_merge(lake: Lake, snapshot: DataFrame, changes: DataFrame, checkpoint: str,
-                       once: bool = True) -> StreamingQuery:
-    """Keep silver.order_changes_latest and silver.orders current from the feed.
-
-    The streaming aggregation keeps, per order, its greatest change by
-    (changed_at, change_id); each batch emits only the orders it touched and
-    they replace their earlier rows, so a replayed batch changes nothing.
+def start_orders_merge(lake: Lake, changes: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append each micro-batch's latest change per order to silver's change log.
+
+    The stream keeps no state: every batch reduces its changes to one row per
+    order (``max_by`` on changed_at, change_id) and appends them.  Because the
+    current state is the maximum over the whole log, a batch replayed after a
+    failure, a change delivered twice and a change arriving after a newer one
+    all leave it unchanged.  Per-batch work is proportional to the batch.
     """
-    payload = F.struct(*[F.col(c) for c in C.LATEST_COLUMNS[1:]])
-    latest = (changes.groupBy("order_id")
-              .agg(F.max_by(payload, F.struct("changed_at", "change_id")).alias("c"))
-              .select("order_id", *[F.col(f"c.{c}").alias(c) for c in C.LATEST_COLUMNS[1:]]))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if lake.is_catalogued("silver", "order_changes_latest"):
-            kept = lake.table("silver", "order_changes_latest").join(batch.select("order_id"), "order_id", "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        table = lake.publish(merged, "silver", "order_changes_latest")
-        lake.publish(C.current_orders(snapshot, table), "silver", "orders")
-
-    return _writer(latest, checkpoint, once).outputMode("update").foreachBatch(upsert).start()
+    log_path = lake.table_path("silver", "order_changes_log")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (C.latest_changes(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(log_path))
+
+    return _writer(changes, checkpoint, once).foreachBatch(append).start()
+
+
+def publish_current_orders(lake: Lake, snapshot: DataFrame) -> DataFrame:
+    """Resolve the change log against the snapshot and publish silver.orders."""
+    log = lake.spark.read.parquet(lake.table_path("silver", "order_changes_log"))
+    latest = lake.publish(C.latest_changes(log), "silver", "order_changes_latest")
+    return lake.publish(C.current_orders(snapshot, latest), "silver", "orders")
 
 
 # ---------------------------------------------------------------- kept gold

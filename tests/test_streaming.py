@@ -38,8 +38,8 @@ def test_orders_merge_survives_restarts(spark, small_dir):
     snap = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
     changes = spark.read.parquet(f"{small_dir}/order_changes.parquet")
     stream_in_three_runs(spark, changes, "change_id",
-                         lambda s, ck: J.start_orders_merge(lake, snap, s, ck))
-    got = sorted(lake.table("silver", "orders").collect())
+                         lambda s, ck: J.start_orders_merge(lake, s, ck))
+    got = sorted(J.publish_current_orders(lake, snap).collect())
     assert got == sorted(C.merge_changes(snap, changes).collect())
 
 
