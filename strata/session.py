@@ -27,12 +27,57 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL options every job relies on to an existing session."""
+    """Apply the SQL options every job relies on to an existing session and
+    make this package importable by the session's Python workers."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per context.
+
+    Arrow-batched UDFs and ``mapInPandas`` functions live in this package, so
+    workers must import it.  The package is zipped in memory, written to the
+    shared checkpoint folder through the Hadoop file system (so it works on
+    HDFS or object stores too) and added with ``addPyFile``.  Clusters that
+    install the package on every executor can skip this by setting
+    ``spark.strata.shipPackage`` to ``false``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    if spark.conf.get("spark.strata.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(sc.applicationId)
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("strata", os.path.relpath(full, root)))
+    target = f"{scratch_path(spark, 'pyfiles')}/strata.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def build_session(app_name: str = "strata", master: str = "local[*]",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the web UI off."""
