@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.types import cast_to_declared
+from strata.functions.types import cast_to_declared, normalize_types
 
 NAME_PATTERN = re.compile(r"[a-z][a-z0-9_]*\Z")
 
@@ -146,12 +146,16 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS `{valid_name(layer, 'layer')}`.`{valid_name(table)}`")
 
     # ---------------------------------------------------------------- publish
-    def publish(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+    def publish(self, df: DataFrame, layer: str, table: str, normalize: bool = False) -> DataFrame:
         """Replace ``layer.table`` with ``df`` and return the table read back.
 
-        The frame keeps its own column types.  It may read the table it
-        replaces: all reading finishes in the staged write, before the swap.
+        The frame keeps its own column types unless ``normalize`` maps them
+        to the six lake types first (decimals to double, small integers to
+        bigint).  It may read the table it replaces: all reading finishes in
+        the staged write, before the swap.
         """
+        if normalize:
+            df = normalize_types(df)
         layer = self.ensure_layer(layer)
         table = valid_name(table)
         target = self.table_path(layer, table)
@@ -283,6 +287,34 @@ class Lake:
             return True
         return False
 
+    def attach(self) -> list[str]:
+        """Register every table found under the root that the catalog lacks.
+
+        The session catalog lives in memory, so a new session re-attaches an
+        existing lake with this.  Layer and table folders are the visible
+        folders two levels below the root; staging and replaced versions are
+        hidden.  Returns the names registered.
+        """
+        if not self._exists(self.root):
+            return []
+        fs, root = self._path(self.root)
+        added = []
+        for layer_status in fs.listStatus(root):
+            layer = layer_status.getPath().getName()
+            if not layer_status.isDirectory() or layer.startswith(("_", ".")) or not NAME_PATTERN.match(layer):
+                continue
+            for table_status in fs.listStatus(layer_status.getPath()):
+                table = table_status.getPath().getName()
+                if (not table_status.isDirectory() or table.startswith(("_", "."))
+                        or not NAME_PATTERN.match(table) or not self.has_files(layer, table)):
+                    continue
+                self.ensure_layer(layer)
+                if not self.is_catalogued(layer, table):
+                    schema = self.spark.read.parquet(self.table_path(layer, table)).schema
+                    self._register(layer, table, schema)
+                    added.append(f"{layer}.{table}")
+        return added
+
     # -------------------------------------------------------------- inventory
     def inventory(self, layers: Iterable[str] | None = None) -> DataFrame:
         """Data files per layer and table: file count and total bytes.

@@ -128,3 +128,22 @@ def test_sales_refresh_rerun_gives_identical_tables(spark, small_dir, lake):
     first = {n: sorted(lake.table(*n.split(".")).collect(), key=repr) for n in names}
     sales_refresh(lake, tables)
     assert {n: sorted(lake.table(*n.split(".")).collect(), key=repr) for n in names} == first
+
+
+def test_attach_registers_tables_of_an_existing_root(spark, lake):
+    from strata.lake import Lake
+    lake.publish(frame(spark, [(1, "a")]), "bronze", "t1")
+    lake.publish(frame(spark, [(2, "b")]), "gold", "t2")
+    lake.unregister("bronze", "t1")
+    lake.unregister("gold", "t2")
+    again = Lake(spark, lake.root)
+    assert sorted(again.attach()) == ["bronze.t1", "gold.t2"]
+    assert again.table("gold", "t2").collect() == [(2, "b")]
+    assert again.attach() == []
+
+
+def test_publish_can_normalize_types(spark, lake):
+    from decimal import Decimal
+    df = spark.createDataFrame([(1, Decimal("2.50"))], "q INT, price DECIMAL(10,2)")
+    out = lake.publish(df, "bronze", "n", normalize=True)
+    assert out.dtypes == [("q", "bigint"), ("price", "double")] and out.collect() == [(1, 2.5)]
