@@ -147,3 +147,10 @@ def test_publish_can_normalize_types(spark, lake):
     df = spark.createDataFrame([(1, Decimal("2.50"))], "q INT, price DECIMAL(10,2)")
     out = lake.publish(df, "bronze", "n", normalize=True)
     assert out.dtypes == [("q", "bigint"), ("price", "double")] and out.collect() == [(1, 2.5)]
+
+
+def test_exported_landing_file_appears_in_inventory(spark, lake):
+    from strata.sources.landing import export_landing
+    export_landing(frame(spark, [(1, "a")]), lake.landing_root, "drop.csv", "csv")
+    inv = {(r.layer, r.table_name) for r in lake.inventory().collect()}
+    assert ("landing", "drop.csv") in inv
