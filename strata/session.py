@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet timestamps written without a zone read back as TIMESTAMP_NTZ.
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Zoned timestamps (file modification times, for one) convert the same
+    # way on every machine.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -84,7 +87,8 @@ def build_session(app_name: str = "strata", master: str = "local[*]",
     builder = (SparkSession.builder.appName(app_name).master(master)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
