@@ -135,24 +135,38 @@ class Lake:
     def is_catalogued(self, layer: str, table: str) -> bool:
         return bool(self.spark.catalog.tableExists(f"{valid_name(layer, 'layer')}.{valid_name(table)}"))
 
-    def _register(self, layer: str, table: str, schema: T.StructType) -> None:
+    def _register(self, layer: str, table: str, schema: T.StructType,
+                  buckets: tuple[int, Sequence[str]] | None = None) -> None:
         name = f"`{layer}`.`{table}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=self.table_path(layer, table),
-                                       source="parquet", schema=schema)
+        if buckets is None:
+            self.spark.catalog.createTable(f"{layer}.{table}", path=self.table_path(layer, table),
+                                           source="parquet", schema=schema)
+            return
+        n, cols = buckets
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(f"`{c}`" for c in cols)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                       f"SORTED BY ({keys}) INTO {int(n)} BUCKETS LOCATION '{self.table_path(layer, table)}'")
 
     def unregister(self, layer: str, table: str) -> None:
         """Remove the catalog entry only; the files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS `{valid_name(layer, 'layer')}`.`{valid_name(table)}`")
 
     # ---------------------------------------------------------------- publish
-    def publish(self, df: DataFrame, layer: str, table: str, normalize: bool = False) -> DataFrame:
+    def publish(self, df: DataFrame, layer: str, table: str, normalize: bool = False,
+                buckets: tuple[int, Sequence[str]] | None = None) -> DataFrame:
         """Replace ``layer.table`` with ``df`` and return the table read back.
 
         The frame keeps its own column types unless ``normalize`` maps them
         to the six lake types first (decimals to double, small integers to
         bigint).  It may read the table it replaces: all reading finishes in
         the staged write, before the swap.
+
+        ``buckets=(n, [keys])`` stores the table hash-bucketed and sorted by
+        its join keys.  Two tables bucketed alike on a join key, read through
+        the catalog, join without shuffling either side; a table bucketed on
+        the key joins a shuffled side without being shuffled itself.
         """
         if normalize:
             df = normalize_types(df)
@@ -162,7 +176,10 @@ class Lake:
         staging = f"{self.layer_path(layer)}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         self._made.add(staging)
         try:
-            df.write.mode("errorifexists").parquet(staging)
+            if buckets is None:
+                df.write.mode("errorifexists").parquet(staging)
+            else:
+                self._write_bucketed(df, layer, staging, buckets)
         except Exception:
             if self._exists(staging):
                 self._delete_made(staging)
@@ -181,7 +198,7 @@ class Lake:
         self._made.discard(staging)
         was_ours = target in self._made
         self._made.add(target)
-        self._register(layer, table, schema)
+        self._register(layer, table, schema, buckets)
         if old is not None:
             if was_ours:
                 self._made.add(old)
@@ -190,7 +207,21 @@ class Lake:
                 self.replaced.append(old)
         return self.read_table(layer, table)
 
-    def publish_many(self, frames: dict[tuple[str, str], DataFrame], max_parallel: int = 4) -> dict:
+    def _write_bucketed(self, df: DataFrame, layer: str, staging: str, buckets: tuple[int, Sequence[str]]) -> None:
+        """Bucketed files need a catalog write: register the staging folder
+        under a temporary external name, then drop only that name.  Rows are
+        first hash-partitioned on the bucket keys (the same hash as the
+        buckets), so each task writes exactly one bucket file."""
+        n, cols = buckets
+        temp = f"`{layer}`.`_staging_{uuid.uuid4().hex[:12]}`"
+        try:
+            (df.repartition(int(n), *cols).write.format("parquet").bucketBy(int(n), *cols).sortBy(*cols)
+             .option("path", staging).mode("errorifexists").saveAsTable(temp))
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {temp}")
+
+    def publish_many(self, frames: dict[tuple[str, str], DataFrame], max_parallel: int = 4,
+                     buckets: dict[tuple[str, str], tuple[int, Sequence[str]]] | None = None) -> dict:
         """Publish independent tables as concurrent Spark jobs.
 
         Small tables alone leave most executors idle; running their writes
@@ -201,7 +232,8 @@ class Lake:
         for layer in {layer for layer, _ in frames}:
             self.ensure_layer(layer)
         with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
-            futures = {key: pool.submit(self.publish, df, *key) for key, df in frames.items()}
+            futures = {key: pool.submit(self.publish, df, *key, buckets=(buckets or {}).get(key))
+                       for key, df in frames.items()}
             return {key: f.result() for key, f in futures.items()}
 
     def publish_declared(self, df: DataFrame, layer: str, table: str,

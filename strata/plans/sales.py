@@ -35,18 +35,33 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
 
 
-def bronze_ingest(lake: Lake, tables: dict[str, DataFrame]) -> DataFrame:
+# Join keys to bucket bronze tables on: order lines and orders on order_id
+# (so silver joins them without shuffling the lines), customers on customer_id.
+BRONZE_BUCKET_KEYS = {"order_items": ["order_id"], "orders": ["order_id"], "customers": ["customer_id"]}
+
+
+def bronze_ingest(lake: Lake, tables: dict[str, DataFrame], buckets: int | None = None) -> DataFrame:
     """Snapshot source tables into bronze with declared types; report row counts.
 
     ``tables`` maps bronze names to source frames.  Timestamp columns named
     ``*_date`` become dates first; nothing is filtered or deduplicated.  The
     count is read from the written Parquet footers, not by a second scan of
     the source.
+
+    With ``buckets=n`` order lines, orders and customers are stored bucketed
+    by their join keys: the ingest pays one shuffle per table, and every job
+    that later joins them through the catalog skips shuffling the order
+    lines.  Worth it when bronze is read by several jobs between refreshes;
+    a pipeline that rebuilds bronze for a single silver build is faster
+    without (the default).  Use the session's shuffle partition count, or a
+    multiple of it, for ``n``.
     """
     from strata.functions.types import cast_to_declared
     frames = {("bronze", name): cast_to_declared(coerce_date_columns(df), BRONZE_DECLARED[name])
               for name, df in tables.items()}
-    published = lake.publish_many(frames)
+    specs = ({("bronze", name): (buckets, keys) for name, keys in BRONZE_BUCKET_KEYS.items() if name in tables}
+             if buckets else None)
+    published = lake.publish_many(frames, buckets=specs)
     counts = [(name, published[("bronze", name)].count()) for name in tables]
     return lake.spark.createDataFrame(counts, COUNT_SCHEMA)
 

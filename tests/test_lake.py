@@ -154,3 +154,36 @@ def test_exported_landing_file_appears_in_inventory(spark, lake):
     export_landing(frame(spark, [(1, "a")]), lake.landing_root, "drop.csv", "csv")
     inv = {(r.layer, r.table_name) for r in lake.inventory().collect()}
     assert ("landing", "drop.csv") in inv
+
+
+def test_bucketed_tables_join_without_shuffle(spark, lake):
+    a = spark.range(0, 5000).selectExpr("id % 500 AS k", "id AS v")
+    b = spark.range(0, 500).selectExpr("id AS k", "cast(id AS string) AS name")
+    lake.publish(a, "bronze", "a", buckets=(8, ["k"]))
+    lake.publish(b, "bronze", "b", buckets=(8, ["k"]))
+    joined = lake.table("bronze", "a").join(lake.table("bronze", "b"), "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert joined.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    files = [f for f in __import__("os").listdir(lake.table_path("bronze", "a")) if f.endswith(".parquet")]
+    assert len(files) <= 8
+
+
+def test_bucketed_bronze_feeds_silver_without_shuffling_lines(spark, small_dir, lake):
+    from strata.operators import sales as S
+    from strata.plans.sales import BRONZE_DECLARED, _source_tables, bronze_ingest
+    bronze_ingest(lake, _source_tables(spark, small_dir), buckets=8)
+    b = {n: lake.table("bronze", n) for n in BRONZE_DECLARED}
+    silver = S.silver_sales(b["order_items"], b["orders"], b["products"], b["customers"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = silver._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    items_scan = [line for line in plan.splitlines() if "bronze.order_items" in line][0]
+    assert "Bucketed: true" in items_scan
+    assert "Exchange hashpartitioning(order_id" not in plan
