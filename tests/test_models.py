@@ -11,6 +11,7 @@ T = dt.datetime
 
 
 def shop(spark):
+    # Made-up shop rows covering the odd cases.
     customers = spark.createDataFrame(
         [(1, "Ana", "SP"), (2, "Ana", "RJ"), (3, "Bia", "SP")], "customer_id BIGINT, name STRING, state STRING"
     ).selectExpr("customer_id", "name", "'c' AS city", "state")
