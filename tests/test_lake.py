@@ -187,3 +187,10 @@ def test_bucketed_bronze_feeds_silver_without_shuffling_lines(spark, small_dir,
     items_scan = [line for line in plan.splitlines() if "bronze.order_items" in line][0]
     assert "Bucketed: true" in items_scan
     assert "Exchange hashpartitioning(order_id" not in plan
+
+
+def test_command_line_lists_and_runs_jobs(capsys, small_dir, spark):
+    from strata.__main__ import jobs, main
+    assert {"sales_refresh", "gold_sales_by_day", "landing_stock_ingest"} <= set(jobs())
+    assert main(["run", "gold_stock_by_category", small_dir, "--show", "2"]) == 0
+    assert "valor_total" in capsys.readouterr().out
