@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     # Zoned timestamps (file modification times, for one) convert the same
     # way on every machine.
     "spark.sql.session.timeZone": "UTC",
+    # Arrow batches sent to Python workers are cut by size as well as by
+    # rows, so a batch of large landing files cannot exhaust worker memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 
