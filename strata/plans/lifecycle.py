@@ -43,11 +43,13 @@ def run_publish_table(spark: SparkSession, source_dir: str, lake_root: str | Non
 
 
 def run_publish_declared_schema(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the order lines with caller-declared column types."""
     (items,) = sources(spark, source_dir, "order_items")
     return open_lake(spark, lake_root).publish_declared(items, "bronze", "order_items", ORDER_ITEMS_DECLARED)
 
 
 def run_create_table_as(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Build gold.units_by_product from a SQL query over bronze order lines."""
     lake = open_lake(spark, lake_root)
     (items,) = sources(spark, source_dir, "order_items")
     lake.publish(items, "bronze", "order_items")
@@ -103,6 +105,7 @@ def run_sql_query(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 
 def run_layer_inventory(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild the sales lake, then list each layer's tables with file counts and sizes."""
     lake = open_lake(spark, lake_root)
     sales_refresh(lake, _source_tables(spark, source_dir))
     return lake.inventory()

@@ -128,14 +128,17 @@ def _silver_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 def run_sales_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild bronze, silver sales and gold sales by day and by category; return gold by day."""
     return sales_refresh(open_lake(spark, lake_root), _source_tables(spark, source_dir))
 
 
 def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Snapshot the four source tables into bronze with declared types; report row counts."""
     return bronze_ingest(open_lake(spark, lake_root), _source_tables(spark, source_dir))
 
 
 def run_silver_sales(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish silver sales: one row per line of a completed order, with its line total."""
     lake = open_lake(spark, lake_root)
     return lake.publish(_silver_from_sources(spark, source_dir), "silver", "sales")
 
@@ -147,6 +150,7 @@ def _orders_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_gold_sales_by_day(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish gold sales by day: completed orders and revenue, oldest day first."""
     lake = open_lake(spark, lake_root)
     out = lake.publish(S.sales_by_day_of_orders(_orders_from_sources(spark, source_dir)), "gold", "sales_by_day")
     return out.orderBy("order_date")
@@ -154,6 +158,7 @@ def run_gold_sales_by_day(spark: SparkSession, source_dir: str, lake_root: str |
 
 def run_gold_sales_by_category(spark: SparkSession, source_dir: str,
                                lake_root: str | None = None) -> DataFrame:
+    """Publish gold sales by category: units and revenue, highest revenue first."""
     lake = open_lake(spark, lake_root)
     out = lake.publish(S.sales_by_category(_silver_from_sources(spark, source_dir)),
                        "gold", "sales_by_category")
@@ -161,10 +166,12 @@ def run_gold_sales_by_category(spark: SparkSession, source_dir: str,
 
 
 def run_revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer name over completed orders (namesakes merge)."""
     return S.revenue_by_customer_of_orders(_orders_from_sources(spark, source_dir))
 
 
 def run_gold_top_customers(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the three customer names with the highest revenue (gold.top_clientes)."""
     lake = open_lake(spark, lake_root)
     top = S.top_names(S.revenue_by_customer_of_orders(_orders_from_sources(spark, source_dir)))
     out = lake.publish(top, "gold", "top_clientes")
@@ -172,6 +179,7 @@ def run_gold_top_customers(spark: SparkSession, source_dir: str, lake_root: str
 
 
 def run_project_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of completed orders with their day, price paid and line total."""
     items, orders = sources(spark, source_dir, "order_items", "shop_orders")
     return S.project_filter(items, orders)
 

@@ -17,6 +17,7 @@ def _twice(start) -> None:
 
 
 def run_landing_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Ingest dropped stock files as a stream, each exactly once across restarts."""
     lake = open_lake(spark, lake_root)
     sink = lake.table_path("bronze", "landing_parsed")
     ckpt = f"{lake.root}/_checkpoints/landing_ingest"
@@ -25,6 +26,7 @@ def run_landing_stream_ingest(spark: SparkSession, source_dir: str, lake_root: s
 
 
 def run_orders_cdc_stream_merge(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep the current orders from the change feed read as a stream."""
     lake = open_lake(spark, lake_root)
     (snapshot,) = sources(spark, source_dir, "shop_orders")
     ckpt = f"{lake.root}/_checkpoints/orders_merge"
@@ -33,6 +35,7 @@ def run_orders_cdc_stream_merge(spark: SparkSession, source_dir: str, lake_root:
 
 
 def run_stream_stock_by_category(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep gold stock by category current while stock counts stream in."""
     lake = open_lake(spark, lake_root)
     (products,) = sources(spark, source_dir, "products")
     ckpt = f"{lake.root}/_checkpoints/stock_by_category"
@@ -41,6 +44,7 @@ def run_stream_stock_by_category(spark: SparkSession, source_dir: str, lake_root
 
 
 def run_stream_sales_by_day(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep gold sales by day current while order lines stream in."""
     lake = open_lake(spark, lake_root)
     orders, products, customers = sources(spark, source_dir, "shop_orders", "products", "customers")
     ckpt = f"{lake.root}/_checkpoints/sales_by_day"
@@ -50,6 +54,7 @@ def run_stream_sales_by_day(spark: SparkSession, source_dir: str, lake_root: str
 
 
 def run_stream_changes_per_hour(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep changes and changed orders per hour and kind from the change feed stream."""
     lake = open_lake(spark, lake_root)
     ckpt = f"{lake.root}/_checkpoints/changes_per_hour"
     _twice(lambda: J.start_changes_per_hour(lake, stream_table(spark, source_dir, "order_changes"), ckpt))
