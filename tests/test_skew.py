@@ -29,3 +29,21 @@ def test_dedup_with_a_hot_group_of_copies(spark):
     out = Q.dedup_order_items(lines)
     assert out.count() == 20001
     assert out.where("order_item_id = 0").count() == 1
+
+
+def test_history_of_a_hot_order_is_split_and_numbered_exactly(spark):
+    from strata.operators import cdc as C
+    # Made-up feed: order 1 holds a third of all changes, some delivered twice.
+    snap = spark.range(1, 301).selectExpr(
+        "id AS order_id", "id AS customer_id", "timestamp_ntz'2025-01-01 00:00:00' AS order_date",
+        "'pendente' AS status")
+    changes = spark.range(0, 9000).selectExpr(
+        "id AS change_id", "CASE WHEN id < 3000 THEN 1 ELSE 2 + id % 299 END AS order_id",
+        "CASE WHEN id % 97 = 0 THEN 'delete' ELSE 'update' END AS op", "7 AS customer_id",
+        "date'2025-01-02' AS order_date", "'concluido' AS status",
+        "timestamp_ntz'2025-02-01 00:00:00' + make_dt_interval(0, 0, 0, id % 500) AS changed_at")
+    changes = changes.unionByName(changes.where("change_id % 50 = 0"))
+    balanced = C.order_history_balanced(snap, changes, partitions=8)
+    assert sorted(balanced.collect(), key=repr) == sorted(C.order_history_with_ids(snap, changes).collect(), key=repr)
+    hot = balanced.where("order_id = 1")
+    assert hot.count() == 3001 and hot.agg(F.max("version")).first()[0] == 3001
