@@ -23,6 +23,15 @@ def transactions(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
 
 
+def _stored_transactions(sales: DataFrame) -> DataFrame:
+    """Transactions written once to the shared checkpoint folder: FP-growth
+    passes over them several times, and a checkpoint holds no executor memory
+    and survives the loss of an executor."""
+    from strata.session import shared_dir
+    shared_dir(sales.sparkSession)
+    return transactions(sales).checkpoint(eager=True)
+
+
 def min_count(min_support: float, n: int) -> int:
     """Smallest whole count c with c >= min_support x n (exactly)."""
     return max(1, math.ceil(Fraction(str(min_support)) * n))
@@ -36,7 +45,7 @@ def _fpgrowth(baskets: DataFrame, count: int, n: int, min_confidence: float = 0.
 
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every itemset held by at least min_support x N orders: items, size, freq."""
-    baskets = transactions(sales).persist()
+    baskets = _stored_transactions(sales)
     n = baskets.count()
     c = min_count(min_support, n)
     model = _fpgrowth(baskets, c, n)
@@ -48,7 +57,7 @@ def frequent_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame
 def association_rules(sales: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from the frequent itemsets, with
     confidence >= min_confidence, lift and support."""
-    baskets = transactions(sales).persist()
+    baskets = _stored_transactions(sales)
     n = baskets.count()
     model = _fpgrowth(baskets, min_count(min_support, n), n, min_confidence)
     rules = model.associationRules
@@ -62,7 +71,7 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_confiden
 def product_pair_affinity(sales: DataFrame, min_orders: int = 10) -> DataFrame:
     """Pairs bought together in at least ``min_orders`` orders, with support,
     confidence (a -> b) and lift."""
-    baskets = transactions(sales).persist()
+    baskets = _stored_transactions(sales)
     n = baskets.count()
     sets = _fpgrowth(baskets, min_orders, n).freqItemsets.where(F.col("freq") >= min_orders)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
