@@ -45,8 +45,8 @@ def bronze_ingest(lake: Lake, tables: dict[str, DataFrame], buckets: int | None
 
     ``tables`` maps bronze names to source frames.  Timestamp columns named
     ``*_date`` become dates first; nothing is filtered or deduplicated.  The
-    count is observed while the rows are written (``Observation``), so no
-    second pass over the data is needed.
+    count is taken from the published table, which Parquet answers from its
+    file footers.
 
     With ``buckets=n`` order lines, orders and customers are stored bucketed
     by their join keys: the ingest pays one shuffle per table, and every job
@@ -56,17 +56,13 @@ def bronze_ingest(lake: Lake, tables: dict[str, DataFrame], buckets: int | None
     without (the default).  Use the session's shuffle partition count, or a
     multiple of it, for ``n``.
     """
-    from pyspark.sql import Observation
-
     from strata.functions.types import cast_to_declared
-    observed = {name: Observation(f"bronze_{name}") for name in tables}
     frames = {("bronze", name): cast_to_declared(coerce_date_columns(df), BRONZE_DECLARED[name])
-              .observe(observed[name], F.count(F.lit(1)).alias("rows"))
               for name, df in tables.items()}
     specs = ({("bronze", name): (buckets, keys) for name, keys in BRONZE_BUCKET_KEYS.items() if name in tables}
              if buckets else None)
-    lake.publish_many(frames, buckets=specs)
-    counts = [(name, int(observed[name].get["rows"])) for name in tables]
+    published = lake.publish_many(frames, buckets=specs)
+    counts = [(name, published[("bronze", name)].count()) for name in tables]
     return lake.spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
