@@ -5,12 +5,9 @@ names are equal and their normalised cities are equal.  Clusters are the
 connected components of these links.
 
 No pair of accounts is ever emitted.  Each shared key (an email, or a name and
-city) is a group; labels propagate through groups: every group takes the
-smallest label of its members, and every account the smallest label of its
-groups, until nothing changes.  Each round is two partial-aggregated group-bys
-and two joins on keys (adaptive execution splits a key shared by very many
-accounts), and its result is checkpointed in the shared folder to cut lineage.
-The number of rounds follows the chain length of a cluster, not data volume.
+city) is a group, and every account of a group is linked to the group's
+smallest account.  The connected components of these links are the clusters;
+the number of passes grows with the logarithm of the longest chain of accounts.
 """
 
 from __future__ import annotations
@@ -19,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import compose_col
+from strata.operators.components import connected_components
+from strata.session import stage_table
 
 
 def account_keys(customers: DataFrame) -> DataFrame:
@@ -35,31 +34,18 @@ def account_keys(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_place)
 
 
-def _propagate(members: DataFrame, labels: DataFrame) -> DataFrame:
-    group_min = (members.join(labels, "customer_id")
-                 .groupBy("kind", "key1", "key2").agg(F.min("label").alias("group_label")))
-    offered = (members.join(group_min, ["kind", "key1", "key2"])
-               .groupBy("customer_id").agg(F.min("group_label").alias("offered")))
-    return (labels.join(offered, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("offered", "label")).alias("label")))
-
-
-def customer_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its cluster) and cluster_size."""
-    members = account_keys(customers).checkpoint(eager=True)
-    labels = customers.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _propagate(members, labels).checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    spark = customers.sparkSession
+    members = stage_table(spark, account_keys(customers), "account_keys")
+    first = members.groupBy("kind", "key1", "key2").agg(F.min("customer_id").alias("first_id"))
+    links = members.join(first, ["kind", "key1", "key2"]).select("customer_id", "first_id")
+    found = connected_components(spark, links, "customer_id", "first_id")
+    labels = stage_table(spark, customers.select("customer_id").join(
+        found, F.col("customer_id") == F.col("node"), "left").select(
+            "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")), "clusters")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 # Reference SQL (DuckDB dialect): components by recursive reachability, used by the tests.

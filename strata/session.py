@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL options the models depend on; all are runtime settings.
 SESSION_DEFAULTS = {
@@ -116,3 +116,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts lineage for results that several later steps read: every executor can
+    reach the files, so losing one costs no recomputation.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
