@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import simhash
+from strata.llm import packing, simhash
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -20,3 +20,10 @@ def run_simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFra
     """Every document's fingerprint and the smallest document id it links to, directly or not."""
     found = simhash.near_duplicates(spark, _table(spark, source_dir, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces and their places in as few 1024-token sequences as possible."""
+    pieces = packing.tokenize_pieces(spark, _table(spark, source_dir, "documents"), capacity=1024, end_id=2)
+    return packing.pack(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
