@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, simhash
+from strata.llm import packing, sharding, simhash
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -27,3 +27,11 @@ def run_pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.tokenize_pieces(spark, _table(spark, source_dir, "documents"), capacity=1024, end_id=2)
     return packing.pack(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def run_shuffle_into_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's shard and random slot among 24 shards, read from the shards as written."""
+    shards = sharding.shuffle_into_shards(spark, _table(spark, source_dir, "documents"), 24)
+    text = F.coalesce("text", F.lit(""))
+    return shards.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
