@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, sharding, simhash
+from strata.llm import packing, sharding, simhash, topk
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -35,3 +35,8 @@ def run_shuffle_into_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return shards.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                          F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def run_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors, among all others, of every hundredth vector id."""
+    return topk.nearest_vectors(spark, _table(spark, source_dir, "embeddings"), every=100, k=10)
