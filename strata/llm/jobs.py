@@ -3,10 +3,10 @@ returns one row per document, vector, page or piece."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, sharding, simhash, topk
+from strata.llm import language, packing, sharding, simhash, topk
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -40,3 +40,20 @@ def run_shuffle_into_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors, among all others, of every hundredth vector id."""
     return topk.nearest_vectors(spark, _table(spark, source_dir, "embeddings"), every=100, k=10)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of all training: a fifth of the ids; null ids are not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def fit_languages(spark: SparkSession, docs: DataFrame) -> language.Network:
+    """The language network, trained on labelled documents that are not held out."""
+    return language.fit(spark, docs.where(~held_out() & F.col("doc_id").isNotNull()).select("text", "lang"))
+
+
+def run_identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether the document was held out of training."""
+    docs = _table(spark, source_dir, "documents")
+    found = language.identify(spark, docs.select("doc_id", "text"), fit_languages(spark, docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

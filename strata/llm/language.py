@@ -127,7 +127,7 @@ def _gradients(weights: dict, bytes_: np.ndarray, kept: list, into: np.ndarray)
     return out
 
 
-def train(texts: list[bytes], languages: list[str], hidden: int = 12, steps: int = 500, batch: int = 128,
+def train(texts: list[bytes], languages: list[str], hidden: int = 8, steps: int = 400, batch: int = 128,
           length: int = 96, seed: int = 0) -> Network:
     """Fit the network so that every position of a snippet names the snippet's language.
 
@@ -146,12 +146,16 @@ def train(texts: list[bytes], languages: list[str], hidden: int = 12, steps: int
     moments = [{k: [np.zeros_like(v), np.zeros_like(v)] for k, v in part.items()} for part in parts]
     for step in range(1, steps + 1 if len(names) > 1 else 1):
         chosen = np.concatenate([rng.choice(g, -(-batch // len(names))) for g in groups])
-        bytes_ = np.ascontiguousarray(data[chosen].T)
+        # Half the snippets change language on the way, so that positions are told by what is near.
+        other, cut = rng.permutation(chosen), rng.integers(0, 2 * length, chosen.size)
+        after = np.arange(length)[:, None] >= cut
+        bytes_ = np.where(after, data[other].T, data[chosen].T)
+        truth = np.where(after, target[other], target[chosen])
         ahead, back = [], []
         states = np.stack(list(_run(net.forward, bytes_, None, ahead)))
         reverse = np.stack(list(_run(net.backward, bytes_[::-1], None, back)))[::-1]
         error = _softmax(net.head["forward"] @ states + net.head["backward"] @ reverse + net.head["bias"])
-        error[:, target[chosen], np.arange(chosen.size)] -= 1
+        error[np.arange(length)[:, None], truth, np.arange(chosen.size)] -= 1
         error /= error.shape[0] * error.shape[2]
         found = (_gradients(net.forward, bytes_, ahead, net.head["forward"].T @ error),
                  _gradients(net.backward, bytes_[::-1], back, (net.head["backward"].T @ error)[::-1]),
