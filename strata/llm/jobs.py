@@ -6,10 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, sharding, simhash, topk
+from strata.llm import language, packing, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
+#: Hosts and path starts to take or leave; the longest that fits a page decides.
+CRAWL_RULES = [urls.Rule("org", "/", "allow"), urls.Rule("example.org", "/es/", "block"),
+               urls.Rule("example.org", "/en/1", "block"), urls.Rule("com", "/fr/", "allow"),
+               urls.Rule("com", "/de/", "block")]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     configure(spark)
@@ -57,3 +62,8 @@ def run_identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     found = language.identify(spark, docs.select("doc_id", "text"), fit_languages(spark, docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def run_filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict."""
+    return urls.judge(_table(spark, source_dir, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")

@@ -30,7 +30,7 @@ class Segments:
 
     def __init__(self, vectors: np.ndarray):
         n, self.dims = vectors.shape
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
+        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         dim, start, end, low, high = [], [], [], [], []
         for d in range(self.dims):
             values = vectors[self.order[d], d]
