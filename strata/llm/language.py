@@ -171,7 +171,7 @@ def train(texts: list[bytes], languages: list[str], hidden: int = 8, steps: int
     return net
 
 
-def labelled_snippets(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500,
+def labelled_snippets(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000,
                       length: int = 96) -> DataFrame:
     """(lang, snippet) of at most ``per_language`` texts of each language, from anywhere in the text.
 
@@ -179,14 +179,22 @@ def labelled_snippets(labelled: DataFrame, text: str = "text", lang: str = "lang
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.col(text).alias("text"))
+    # Only rows whose hash lies in the lowest part of its range can be among a language's smallest.
+    # That part holds about four times the sample, so a common language is never sorted whole.
+    counts = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()
+    share = F.lit(1.0)
+    for name, n in counts:
+        if n > 4 * per_language:
+            share = F.when(F.col("lang") == name, 4 * per_language / n).otherwise(share)
     start = F.pmod(F.col("h"), F.greatest(F.char_length("text") - length, F.lit(0)) + 1).cast("int") + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    return (rows.select("lang", "h", F.substring("text", start, F.lit(length)).alias("snippet"))
+    return (rows.where(F.col("h") / 2.0**64 + 0.5 <= share)
+            .select("lang", "h", F.substring("text", start, F.lit(length)).alias("snippet"))
             .withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "h", "snippet"))
 
 
 def fit(spark: SparkSession, labelled: DataFrame, text: str = "text", lang: str = "lang",
-        per_language: int = 1500) -> Network:
+        per_language: int = 1000) -> Network:
     """A network trained on a bounded sample: at most ``per_language`` snippets of each language."""
     configure(spark)
     rows = sorted(labelled_snippets(labelled, text, lang, per_language).collect())
