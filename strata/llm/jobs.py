@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, sharding, simhash, topk, urls
+from strata.llm import language, packing, quality, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -67,3 +67,9 @@ def run_identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict."""
     return urls.judge(_table(spark, source_dir, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")
+
+
+def run_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's counts, its distances from its language, and whether it is kept."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return quality.score_quality(spark, docs).drop("text", "lang")
