@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, quality, sharding, simhash, topk, urls
+from strata.llm import language, packing, quality, secret_scan, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -73,3 +73,20 @@ def run_score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's counts, its distances from its language, and whether it is kept."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     return quality.score_quality(spark, docs).drop("text", "lang")
+
+
+def span_digest(spans: str, kinds: list[str]) -> tuple[Column, Column]:
+    """SHA-256 of the spans of the given kinds, and all spans, as ``kind:start:end`` joined by commas."""
+    def joined(column: Column) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256), joined(F.col(spans))
+
+
+def run_find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms and where all of them stand."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs)
+    kinds = list(secret_scan.FORMS)
+    base, spans = span_digest("secrets", kinds)
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, base.alias("base_sha256"), spans.alias("spans"))
