@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, quality, secret_scan, sharding, simhash, topk, urls
+from strata.llm import language, mixing, packing, quality, secret_scan, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -90,3 +90,9 @@ def run_find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     base, spans = span_digest("secrets", kinds)
     counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, base.alias("base_sha256"), spans.alias("spans"))
+
+
+def run_mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, what a mix of all sources at weights 1, 2, 3 takes of it."""
+    mix = mixing.Mix(spark, _table(spark, source_dir, "documents"))
+    return mix.takings().select("doc_id", "size", "source_size", "target", "taken", "source")
