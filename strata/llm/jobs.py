@@ -82,14 +82,17 @@ def span_digest(spans: str, kinds: list[str]) -> tuple[Column, Column]:
     return F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256), joined(F.col(spans))
 
 
+def count_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def run_find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's secrets: counts of the known forms and where all of them stand."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     found = secret_scan.find_secrets(docs)
     kinds = list(secret_scan.FORMS)
     base, spans = span_digest("secrets", kinds)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    return found.select("doc_id", *counts, base.alias("base_sha256"), spans.alias("spans"))
+    return found.select("doc_id", *[count_kind("secrets", k).alias(f"n_{k}") for k in kinds], base.alias("base_sha256"), spans.alias("spans"))
 
 
 def run_mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
