@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, mixing, packing, quality, secret_scan, sharding, simhash, topk, urls
+from strata.llm import language, mixing, packing, pii, quality, secret_scan, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -99,3 +99,12 @@ def run_mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, what a mix of all sources at weights 1, 2, 3 takes of it."""
     mix = mixing.Mix(spark, _table(spark, source_dir, "documents"))
     return mix.takings().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def run_find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the strict forms and where all of it stands."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.train())
+    base, spans = span_digest("personal", pii.KINDS)
+    return found.select("doc_id", *[count_kind("personal", k).alias(f"n_{k}") for k in pii.KINDS],
+                        base.alias("base_sha256"), spans.alias("spans"))

@@ -75,10 +75,9 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
 
 # --- The model -----------------------------------------------------------------------------------
 
-#: Stretches worth segmenting: seven digits or more with little between them, or words around an at sign.
-SPOT = re.compile(r"[+(]?[0-9](?:[ ().\-/:,]{0,2}[0-9]){6,}|"
-                  r"[A-Za-z0-9._%+-]{1,64}[ ]?(?:@|[(\[]at[)\]])[ ]?[A-Za-z0-9-]{1,64}"
-                  r"(?:[ ]?(?:\.|[(\[]dot[)\]])[ ]?[A-Za-z0-9-]{1,64}){1,5}")
+#: Stretches worth segmenting: seven digits or more with little between them, and what surrounds an at sign.
+NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/:,]{0,2}[0-9]){6,}")
+AT = re.compile(r"@|\(at\)|\[at\]")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 CUES = {"email": ("mail", "email", "contact", "write"), "ip": ("ip", "host", "server", "address"),
         "card": ("card", "visa", "mastercard", "amex", "credit"),
@@ -271,11 +270,11 @@ def _marginals(lat: Lattice, scores: np.ndarray) -> np.ndarray:
 
 def loose_spans(text: str, strict: list[tuple[int, int, str]], model: SpanModel) -> list[tuple[int, int, str]]:
     """What the model adds to the strict finds, which stay as they are."""
-    out, done = [], 0
     fixed = [(a, b) for a, b, _ in strict]
-    first = 0
-    for spot in SPOT.finditer(text):
-        a, b = max(done, spot.start() - AROUND), min(len(text), spot.end() + AROUND)
+    spots = [m.span() for m in NUMBER.finditer(text)] + [m.span() for m in AT.finditer(text)]
+    out, done, first = [], 0, 0
+    for start, end in sorted(spots):
+        a, b = max(done, start - AROUND), min(len(text), end + AROUND)
         while first < len(fixed) and fixed[first][1] <= a:
             first += 1
         near = []
@@ -283,8 +282,10 @@ def loose_spans(text: str, strict: list[tuple[int, int, str]], model: SpanModel)
             if s >= b:
                 break
             near.append((s - a, e - a))
+        if start < done or any(s <= start - a and end - a <= e for s, e in near):
+            continue
         for s, e, kind in model.best(text[a:b], near):
-            if a + s < spot.end() and spot.start() < a + e and a + s >= done:
+            if a + s < end and start < a + e:
                 out.append((a + s, a + e, f"{kind}_like"))
                 done = a + e
     return out

@@ -112,7 +112,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, text: str = "text", lang
     columns stay; input columns named like an added one are replaced.
     """
     configure(spark)
-    added = [*COUNTS, "class_distance", "word_distance", "base_failed", "kept"]
+    added = [*COUNTS, "base_failed", "kept", "class_distance", "word_distance"]
     kept = [c for c in docs.columns if c.lower() not in added]
     references = language_references(spark, docs, text, lang)
     rows = measured(docs.select(F.struct(*kept).alias("_row"), F.col(text).alias("text"), F.col(lang).alias("lang")))
