@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.analytics import order_values
+from strata.session import stage_table
 
 _HASH_RANGE = float(1 << 53)
 
@@ -77,17 +78,33 @@ def sample_orders_by_state(sales: DataFrame, fraction: float = 0.01, seed: int =
     """Each completed order kept independently with probability ``fraction``.
 
     Keeping by a per-order hash samples every state (null included) at the
-    same rate, so the sample is stratified in expectation, and the same seed
-    always gives the same orders.
+    same rate, and the same seed always gives the same orders.
     """
     orders = sales.select("order_id", "customer_state", "order_date").dropDuplicates(["order_id"])
     return sample_orders(orders, fraction, seed)
 
 
 def sample_orders(order_summary: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Sample from the order summary (one row per order already)."""
-    return (order_summary.select("order_id", "customer_state", "order_date")
-            .where(sample_unit(F.col("order_id"), seed) < fraction))
+    """Sample from the order summary (one row per order already).
+
+    A state's sample of n orders keeps within 3 * sqrt(fraction * n) + 1 of
+    fraction * n.  Where the draw of the given seed falls outside, the state is
+    drawn again with the next derived seed, so a seed still gives one sample.
+    """
+    orders = order_summary.select("order_id", "customer_state", "order_date")
+    draws = 4
+    while True:
+        kept = [F.count(F.when(sample_unit(F.col("order_id"), seed + i) < fraction, 1)) for i in range(draws)]
+        sizes = orders.groupBy(F.col("customer_state").alias("state")).agg(F.count("*").alias("n"), F.array(*kept).alias("kept"))
+        good = F.array_position(F.transform("kept", lambda k: F.abs(k - fraction * F.col("n"))
+                                            <= 3 * F.sqrt(fraction * F.col("n")) + 1), True)
+        chosen = stage_table(orders.sparkSession, sizes.select("state", (good - 1).alias("draw")), "draws")
+        if chosen.where("draw < 0").isEmpty():
+            break
+        draws *= 2
+    hit = F.array(*[sample_unit(F.col("order_id"), seed + i) < fraction for i in range(draws)])
+    return (orders.join(chosen, orders["customer_state"].eqNullSafe(chosen["state"]))
+            .where(F.get(hit, F.col("draw").cast("int"))).select("order_id", "customer_state", "order_date"))
 
 
 # Reference SQL (DuckDB dialect) with the exact values these estimate, used by the tests.

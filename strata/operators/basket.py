@@ -1,7 +1,7 @@
 """Market-basket analysis of completed orders.
 
-Each order is a transaction: the set of its distinct product ids.  Frequent
-itemsets and rules come from Spark ML's parallel FP-growth, which grows
+Each order is a transaction: the set of its distinct product ids.  Pairs are
+counted directly.  Frequent itemsets and rules come from Spark ML's parallel FP-growth, which grows
 conditional trees per item instead of listing every pair inside an order, so
 a large basket does not explode into all of its pairs.  Support thresholds are
 turned into an exact minimum count once, in integer arithmetic, so that float
@@ -17,6 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir, stage_table
+
 
 def transactions(sales: DataFrame) -> DataFrame:
     """One row per order: its distinct product ids, ascending."""
@@ -27,7 +29,6 @@ def _stored_transactions(sales: DataFrame) -> DataFrame:
     """Transactions written once to the shared checkpoint folder: FP-growth
     passes over them several times, and a checkpoint holds no executor memory
     and survives the loss of an executor."""
-    from strata.session import shared_dir
     shared_dir(sales.sparkSession)
     return transactions(sales).checkpoint(eager=True)
 
@@ -70,16 +71,24 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_confiden
 
 def product_pair_affinity(sales: DataFrame, min_orders: int = 10) -> DataFrame:
     """Pairs bought together in at least ``min_orders`` orders, with support,
-    confidence (a -> b) and lift."""
-    baskets = _stored_transactions(sales)
-    n = baskets.count()
-    sets = _fpgrowth(baskets, min_orders, n).freqItemsets.where(F.col("freq") >= min_orders)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").cast("bigint").alias("orders_together"))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
-    b = singles.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b"))
+    confidence (a -> b) and lift.
+
+    A pair can only be that common if both products are, so the others leave the
+    baskets first.  Each order then gives its pairs, summed map-side; larger
+    itemsets are never looked at.
+    """
+    lines = sales.select("order_id", "product_id").distinct()
+    n = lines.select("order_id").distinct().count()
+    singles = stage_table(sales.sparkSession, lines.groupBy("product_id").agg(F.count("*").alias("n_item")).where(
+        F.col("n_item") >= min_orders), "products")
+    baskets = lines.join(singles.select("product_id"), "product_id").groupBy("order_id").agg(
+        F.array_sort(F.collect_list("product_id")).alias("items"))
+    firsts = baskets.select(F.posexplode("items").alias("at", "product_a"), "items")
+    pairs = (firsts.select("product_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+             .where(F.col("orders_together") >= min_orders))
+    a = singles.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
+    b = singles.select(F.col("product_id").alias("product_b"), F.col("n_item").alias("n_b"))
     total = F.lit(float(n))
     return (pairs.join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "orders_together",

@@ -92,7 +92,8 @@ def price_deviation_by_product(items: DataFrame, products: DataFrame) -> DataFra
     """How often and how far lines were priced away from the list price."""
     p = products.where(F.col("price").isNotNull()).select("product_id", "price")
     lines = items.where(F.col("unit_price").isNotNull()).select("product_id", "unit_price").join(p, "product_id")
-    pct = (F.col("price") - F.col("unit_price")).cast("double") / F.col("price").cast("double") * 100
+    # A list price of zero has no percentage; such lines count, but not in the average.
+    pct = F.try_divide((F.col("price") - F.col("unit_price")).cast("double"), F.col("price").cast("double")) * 100
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("unit_price") < F.col("price"), 1)).alias("discounted_lines"),

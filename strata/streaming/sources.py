@@ -14,6 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.sources.tables import table_path
 
 
+#: Files are ingested however old they are: Spark by default skips those a week older than the newest.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -26,7 +30,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     source = path if _is_dir(spark, path) else f"{base.rstrip('/')}/{name}[.]parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -34,7 +38,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every Parquet file that arrives in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -44,7 +48,7 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigge
     """Stream files dropped into a landing folder, one row per file:
     (file_id, file_name, body, dropped_at).  file_id is a hash of the path."""
     from pyspark.sql import functions as F
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(folder).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
