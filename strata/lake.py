@@ -1,19 +1,22 @@
 """The lake: layers of catalogued Parquet tables under one storage root.
 
-A layer (bronze, silver, gold or any other valid name) is a database whose
-location is ``<root>/<layer>``; a table is an external Parquet table at
-``<root>/<layer>/<table>``.  Every table is external so that dropping it can
-keep its files and re-creating it over an existing folder never fails.
+A layer (bronze, silver, gold or any other valid name) is a database, and a
+table is an external Parquet table in it.  Every table is external so that
+dropping it can keep its files.
 
-Publishing is a full, repeatable replace.  The frame is written to a staging
-folder first, so a failed write leaves the earlier version readable and a frame
-may read the very table it replaces.  Only then is the old folder moved aside,
-the staged one moved in and the catalog entry re-created.  The swap assumes a
-single writer per table; on object stores a folder rename is a copy.
+Publishing is a full, repeatable replace that moves no data.  Each version is
+written straight to a folder of its own below ``<root>/<layer>/<table>``.  Only
+when it is complete does a small marker file name it the current one.  A write
+that fails at any step therefore leaves the earlier version readable, and a
+frame may read the very table it replaces.  Markers are numbered and never
+overwritten, so two writers of one table cannot both succeed unnoticed.
+
+Table names belong to the lake that uses them: lakes with equal table names in
+one session each see their own rows.
 
 Files are only ever deleted when this ``Lake`` object wrote them in the same
-run: replaced versions from earlier runs are kept under ``_replaced`` in their
-layer for the operator to purge.
+run.  Versions replaced or dropped by a later run stay in their folder, listed
+in ``replaced``, for the operator to purge.
 """
 
 from __future__ import annotations
@@ -65,6 +68,11 @@ SCRIPT_SCHEMA = T.StructType([
 ])
 
 
+#: Which lake each catalog name stands for, by Spark application.
+_CATALOG: dict[str, dict[tuple[str, str], str]] = {}
+CURRENT, UNLISTED, DROPPED = "current", "unlisted", "dropped"
+
+
 class Lake:
     """Owns a storage root, its layer databases and their tables."""
 
@@ -72,6 +80,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: set[str] = set()
+        self._listed: dict[tuple[str, str], tuple[T.StructType, tuple[int, Sequence[str]] | None]] = {}
         self.replaced: list[str] = []
 
     # ----------------------------------------------------------------- paths
@@ -85,12 +94,13 @@ class Lake:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
-    def _rename(self, src: str, dst: str) -> None:
-        fs, s = self._path(src)
-        _, d = self._path(dst)
-        fs.mkdirs(d.getParent())
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
+    def _children(self, path: str, folders: bool = True) -> list[str]:
+        """Names of the visible folders (or of all files) in a folder; none if it is missing."""
+        if not self._exists(path):
+            return []
+        fs, p = self._path(path)
+        found = [(x.getPath().getName(), x.isDirectory()) for x in fs.listStatus(p)]
+        return sorted(n for n, is_dir in found if is_dir == folders and not (folders and n.startswith(("_", "."))))
 
     def _delete_made(self, path: str) -> None:
         """Delete a folder, but only one this object created in this run."""
@@ -100,6 +110,23 @@ class Lake:
         fs.delete(p, True)
         self._made.discard(path)
 
+    def _home(self, layer: str, table: str) -> str:
+        return f"{self.layer_path(layer)}/{valid_name(table)}"
+
+    def _marker(self, layer: str, table: str) -> tuple[int, str, str]:
+        """(number, state, version folder) of the last marker; (0, current, '') without one."""
+        names = [n for n in self._children(f"{self._home(layer, table)}/_versions", folders=False) if n[:1].isdigit()]
+        if not names:
+            return 0, CURRENT, ""
+        number, state, folder = max(names).split(".")
+        return int(number), state, folder
+
+    def _mark(self, layer: str, table: str, state: str, folder: str) -> None:
+        """Make a version the current one, or take the table out: one new, empty file."""
+        number = self._marker(layer, table)[0] + 1
+        fs, p = self._path(f"{self._home(layer, table)}/_versions/{number:012d}.{state}.{folder}")
+        fs.create(p, False).close()
+
     @property
     def landing_root(self) -> str:
         """Folder for dropped files; not catalogued."""
@@ -109,12 +136,13 @@ class Lake:
         return f"{self.root}/{valid_name(layer, 'layer')}"
 
     def table_path(self, layer: str, table: str) -> str:
-        return f"{self.layer_path(layer)}/{valid_name(table)}"
+        """The folder with the table's current files; its own folder if it was never published."""
+        return f"{self._home(layer, table)}/{self._marker(layer, table)[2]}".rstrip("/")
 
     def has_files(self, layer: str, table: str) -> bool:
         """True if the table's own folder holds at least one visible data file."""
         path = self.table_path(layer, table)
-        if not self._exists(path):
+        if self._marker(layer, table)[1] == DROPPED or not self._exists(path):
             return False
         fs, p = self._path(path)
         it = fs.listFiles(p, True)
@@ -132,13 +160,26 @@ class Lake:
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.layer_path(layer)}'")
         return layer
 
+    def _own_names(self) -> None:
+        """Point the catalog's table names at this lake, if another one has used them since."""
+        names = _CATALOG.setdefault(self.spark.sparkContext.applicationId, {})
+        for key in [k for k, root in names.items() if root != self.root and k not in self._listed]:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{key[0]}`.`{key[1]}`")
+            del names[key]
+        for key, (schema, buckets) in list(self._listed.items()):
+            if names.get(key) != self.root:
+                self._register(*key, schema, buckets)
+
     def is_catalogued(self, layer: str, table: str) -> bool:
+        self._own_names()
         return bool(self.spark.catalog.tableExists(f"{valid_name(layer, 'layer')}.{valid_name(table)}"))
 
     def _register(self, layer: str, table: str, schema: T.StructType,
                   buckets: tuple[int, Sequence[str]] | None = None) -> None:
         name = f"`{layer}`.`{table}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _CATALOG.setdefault(self.spark.sparkContext.applicationId, {})[layer, table] = self.root
+        self._listed[layer, table] = (schema, buckets)
         if buckets is None:
             self.spark.catalog.createTable(f"{layer}.{table}", path=self.table_path(layer, table),
                                            source="parquet", schema=schema)
@@ -151,7 +192,11 @@ class Lake:
 
     def unregister(self, layer: str, table: str) -> None:
         """Remove the catalog entry only; the files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS `{valid_name(layer, 'layer')}`.`{valid_name(table)}`")
+        self._own_names()
+        key = (valid_name(layer, "layer"), valid_name(table))
+        self.spark.sql(f"DROP TABLE IF EXISTS `{key[0]}`.`{key[1]}`")
+        self._listed.pop(key, None)
+        _CATALOG[self.spark.sparkContext.applicationId].pop(key, None)
 
     # ---------------------------------------------------------------- publish
     def publish(self, df: DataFrame, layer: str, table: str, normalize: bool = False,
@@ -160,8 +205,8 @@ class Lake:
 
         The frame keeps its own column types unless ``normalize`` maps them
         to the six lake types first (decimals to double, small integers to
-        bigint).  It may read the table it replaces: all reading finishes in
-        the staged write, before the swap.
+        bigint).  It may read the table it replaces: all reading finishes
+        before the new version becomes the current one.
 
         ``buckets=(n, [keys])`` stores the table hash-bucketed and sorted by
         its join keys.  Two tables bucketed alike on a join key, read through
@@ -172,51 +217,37 @@ class Lake:
             df = normalize_types(df)
         layer = self.ensure_layer(layer)
         table = valid_name(table)
-        target = self.table_path(layer, table)
-        staging = f"{self.layer_path(layer)}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        self._made.add(staging)
+        old = self.table_path(layer, table) if self._marker(layer, table)[2] else None
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        target = f"{self._home(layer, table)}/{folder}"
+        self._made.add(target)
         try:
             if buckets is None:
-                df.write.mode("errorifexists").parquet(staging)
+                df.write.mode("errorifexists").parquet(target)
             else:
-                self._write_bucketed(df, layer, staging, buckets)
-        except Exception:
-            if self._exists(staging):
-                self._delete_made(staging)
-            raise
-        schema = df.schema
-        old = None
-        if self._exists(target):
-            old = f"{self.layer_path(layer)}/_replaced/{table}-{uuid.uuid4().hex[:12]}"
-            self._rename(target, old)
-        try:
-            self._rename(staging, target)
+                self._write_bucketed(df, layer, target, buckets)
+            self._mark(layer, table, CURRENT, folder)
         except Exception:
-            if old is not None:
-                self._rename(old, target)
+            if self._exists(target):
+                self._delete_made(target)
             raise
-        self._made.discard(staging)
-        was_ours = target in self._made
-        self._made.add(target)
-        self._register(layer, table, schema, buckets)
-        if old is not None:
-            if was_ours:
-                self._made.add(old)
-                self._delete_made(old)
-            else:
-                self.replaced.append(old)
+        self._register(layer, table, df.schema, buckets)
+        if old in self._made:
+            self._delete_made(old)
+        elif old is not None:
+            self.replaced.append(old)
         return self.read_table(layer, table)
 
-    def _write_bucketed(self, df: DataFrame, layer: str, staging: str, buckets: tuple[int, Sequence[str]]) -> None:
-        """Bucketed files need a catalog write: register the staging folder
+    def _write_bucketed(self, df: DataFrame, layer: str, target: str, buckets: tuple[int, Sequence[str]]) -> None:
+        """Bucketed files need a catalog write: register the new version's folder
         under a temporary external name, then drop only that name.  Rows are
         first hash-partitioned on the bucket keys (the same hash as the
         buckets), so each task writes exactly one bucket file."""
         n, cols = buckets
-        temp = f"`{layer}`.`_staging_{uuid.uuid4().hex[:12]}`"
+        temp = f"`{layer}`.`_new_{uuid.uuid4().hex[:12]}`"
         try:
             (df.repartition(int(n), *cols).write.format("parquet").bucketBy(int(n), *cols).sortBy(*cols)
-             .option("path", staging).mode("errorifexists").saveAsTable(temp))
+             .option("path", target).mode("errorifexists").saveAsTable(temp))
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {temp}")
 
@@ -225,8 +256,8 @@ class Lake:
         """Publish independent tables as concurrent Spark jobs.
 
         Small tables alone leave most executors idle; running their writes
-        side by side fills the cluster.  Each table still gets its own staged
-        swap.  Returns the read-back frames by (layer, table).
+        side by side fills the cluster.  Each table still becomes current on its
+        own.  Returns the read-back frames by (layer, table).
         """
         from concurrent.futures import ThreadPoolExecutor
         for layer in {layer for layer, _ in frames}:
@@ -242,7 +273,7 @@ class Lake:
 
         Each declared column is taken by name and cast; undeclared columns are
         dropped.  A missing column raises before anything is written, and a
-        value that does not fit its type (ANSI cast) fails the staged write, so
+        value that does not fit its type (ANSI cast) fails the write, so
         the earlier table stays as it was.
         """
         return self.publish(cast_to_declared(df, declared), layer, table)
@@ -253,23 +284,22 @@ class Lake:
         The query is analysed and run before the old table is touched, so a
         failing query leaves the earlier table readable and unchanged.
         """
-        return self.publish(self.spark.sql(select_sql), layer, table)
+        return self.publish(self.query(select_sql), layer, table)
 
     # ------------------------------------------------------------------ reads
     def read_table(self, layer: str, table: str) -> DataFrame:
         """Read a table from storage, whether or not it is catalogued."""
-        path = self.table_path(layer, table)
-        if self.is_catalogued(layer, table):
-            schema = self.spark.table(f"`{valid_name(layer, 'layer')}`.`{valid_name(table)}`").schema
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.read.parquet(path)
+        key = (valid_name(layer, "layer"), valid_name(table))
+        reader = self.spark.read.schema(self._listed[key][0]) if key in self._listed else self.spark.read
+        return reader.parquet(self.table_path(layer, table))
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Read a catalogued table by name."""
-        return self.spark.table(f"`{valid_name(layer, 'layer')}`.`{valid_name(table)}`")
+        return self.query(f"SELECT * FROM `{valid_name(layer, 'layer')}`.`{valid_name(table)}`")
 
     def query(self, sql: str) -> DataFrame:
-        """Any Spark SQL over catalogued tables, catalog statements included."""
+        """Any Spark SQL over this lake's catalogued tables, catalog statements included."""
+        self._own_names()
         return self.spark.sql(sql)
 
     # ---------------------------------------------------------------- scripts
@@ -293,7 +323,7 @@ class Lake:
                     built = self.create_table_as(step.layer, step.table, step.sql)
                     outcomes.append((position, "done", built.count()))
                 else:
-                    result = self.spark.sql(step)
+                    result = self.query(step)
                     if result.columns:
                         result.write.format("noop").mode("overwrite").save()
                     outcomes.append((position, "done", None))
@@ -308,12 +338,16 @@ class Lake:
 
         A missing table is not an error.  Only the table's folder is touched,
         so dropping ``sales`` spares ``sales_by_day``.  Returns True if files
-        were deleted.  Folders written by an earlier run are left in place.
+        were deleted.  Files of an earlier run stay where they are, but the table
+        counts as dropped from then on, in later runs too.
         """
         layer = valid_name(layer, "layer")
         table = valid_name(table)
         self.unregister(layer, table)
-        path = self.table_path(layer, table)
+        if not self._exists(self._home(layer, table)):
+            return False
+        path, folder = self.table_path(layer, table), self._marker(layer, table)[2]
+        self._mark(layer, table, DROPPED if delete_files else UNLISTED, folder)
         if delete_files and path in self._made:
             self._delete_made(path)
             return True
@@ -324,52 +358,51 @@ class Lake:
 
         The session catalog lives in memory, so a new session re-attaches an
         existing lake with this.  Layer and table folders are the visible
-        folders two levels below the root; staging and replaced versions are
-        hidden.  Returns the names registered.
+        folders two levels below the root.  Dropped tables stay out.  Returns the
+        names registered.
         """
-        if not self._exists(self.root):
-            return []
-        fs, root = self._path(self.root)
         added = []
-        for layer_status in fs.listStatus(root):
-            layer = layer_status.getPath().getName()
-            if not layer_status.isDirectory() or layer.startswith(("_", ".")) or not NAME_PATTERN.match(layer):
-                continue
-            for table_status in fs.listStatus(layer_status.getPath()):
-                table = table_status.getPath().getName()
-                if (not table_status.isDirectory() or table.startswith(("_", "."))
-                        or not NAME_PATTERN.match(table) or not self.has_files(layer, table)):
+        for layer in filter(NAME_PATTERN.match, self._children(self.root)):
+            for table in filter(NAME_PATTERN.match, self._children(f"{self.root}/{layer}")):
+                if self._marker(layer, table)[1] != CURRENT or not self.has_files(layer, table):
                     continue
                 self.ensure_layer(layer)
                 if not self.is_catalogued(layer, table):
-                    schema = self.spark.read.parquet(self.table_path(layer, table)).schema
-                    self._register(layer, table, schema)
+                    self._register(layer, table, self.spark.read.parquet(self.table_path(layer, table)).schema)
                     added.append(f"{layer}.{table}")
         return added
 
     # -------------------------------------------------------------- inventory
-    def inventory(self, layers: Iterable[str] | None = None) -> DataFrame:
+    def inventory(self, layers: Iterable[str] | None = None, prefix: str = "") -> DataFrame:
         """Data files per layer and table: file count and total bytes.
 
-        Reads only file metadata (never content).  Hidden, marker, staging and
-        empty files are not counted; a missing root gives no rows.
+        Lists tables whose name starts with ``prefix``, as exact text.  Files
+        dropped into the landing area count under their own names.  Reads only
+        file metadata (never content).  Hidden, marker and empty files, replaced
+        versions and dropped tables are not counted; a missing root gives no rows.
         """
         if not self._exists(self.root):
             return self.spark.createDataFrame([], INVENTORY_SCHEMA)
         fs, p = self._path(self.root)
         qualified = fs.makeQualified(p).toString().rstrip("/")
+        versions = [(layer, table, self._marker(layer, table)) for layer in filter(NAME_PATTERN.match, self._children(self.root))
+                    for table in filter(NAME_PATTERN.match, self._children(f"{self.root}/{layer}"))]
+        current = self.spark.createDataFrame(
+            [(layer, table, folder if state != DROPPED else "-") for layer, table, (n, state, folder) in versions if n],
+            "layer string, table_name string, folder string")
         files = (self.spark.read.format("binaryFile")
                  .option("recursiveFileLookup", "true")
                  .load(self.root)
                  .select("path", "length")
                  .where(F.col("length") > 0))
-        rel = F.substring(F.col("path"), len(qualified) + 2, 1 << 20)
-        parts = F.split(rel, "/")
-        out = (files.select(parts.getItem(0).alias("layer"), parts.getItem(1).alias("table_name"),
-                            F.size(parts).alias("depth"), "length")
-               .where(F.col("depth") >= 3))
+        parts = F.split(F.substring(F.col("path"), len(qualified) + 2, 1 << 20), "/")
+        out = (files.select(parts.getItem(0).alias("layer"), F.get(parts, F.lit(1)).alias("table_name"),
+                            F.get(parts, F.lit(2)).alias("at"), F.size(parts).alias("depth"), "length")
+               .where((F.col("depth") >= 3) | ((F.col("layer") == "landing") & (F.col("depth") == 2)))
+               .join(current, ["layer", "table_name"], "left")
+               .where(F.col("folder").isNull() | (F.col("folder") == "") | (F.col("folder") == F.col("at")))
+               .where(F.col("table_name").startswith(F.lit(prefix))))
         if layers is not None:
             out = out.where(F.col("layer").isin([valid_name(x, "layer") for x in layers]))
         return (out.groupBy("layer", "table_name")
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")))
-

@@ -194,3 +194,59 @@ def test_command_line_lists_and_runs_jobs(capsys, small_dir, spark):
     assert {"sales_refresh", "gold_sales_by_day", "landing_stock_ingest"} <= set(jobs())
     assert main(["run", "gold_stock_by_category", small_dir, "--show", "2"]) == 0
     assert "valor_total" in capsys.readouterr().out
+
+
+def test_two_lakes_with_equal_names_keep_their_own_rows(spark, lake, tmp_path):
+    from strata.lake import Lake
+    other = Lake(spark, str(tmp_path / "other"))
+    lake.publish(frame(spark, [(1, "a")]), "bronze", "t")
+    lake.publish(frame(spark, [(9, "z")]), "bronze", "only_here")
+    other.publish(spark.createDataFrame([(2.5,)], "x DOUBLE"), "bronze", "t")
+    assert lake.table("bronze", "t").collect() == [(1, "a")] and other.table("bronze", "t").collect() == [(2.5,)]
+    assert lake.read_table("bronze", "t").collect() == [(1, "a")]
+    assert lake.query("SELECT v FROM bronze.t").collect() == [("a",)]
+    assert not other.is_catalogued("bronze", "only_here") and lake.is_catalogued("bronze", "only_here")
+
+
+def test_a_publish_stopped_at_any_step_leaves_the_old_table(spark, lake, monkeypatch):
+    from strata.lake import Lake
+    lake.publish(frame(spark, [(1, "a")]), "gold", "t")
+    for step in ("_mark", "_register"):
+        again = Lake(spark, lake.root)
+        monkeypatch.setattr(again, step, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            again.publish(frame(spark, [(1, "a")] if step == "_register" else [(2, "b")]), "gold", "t")
+        assert Lake(spark, lake.root).read_table("gold", "t").collect() == [(1, "a")]
+
+
+def test_publish_writes_each_version_once_in_place(spark, lake, monkeypatch):
+    lake.publish(frame(spark, [(1, "a")]), "gold", "t")
+    first = lake.table_path("gold", "t")
+    lake.publish(frame(spark, [(2, "b")]), "gold", "t")
+    assert lake.table_path("gold", "t") != first and not hasattr(lake, "_rename")
+
+
+def test_dropped_tables_stay_dropped_in_later_runs(spark, lake):
+    from strata.lake import Lake
+    lake.publish(frame(spark, [(1, "a")]), "silver", "gone")
+    lake.publish(frame(spark, [(1, "a")]), "silver", "kept")
+    later = Lake(spark, lake.root)
+    assert later.drop_table("silver", "gone") is False      # an earlier run's files are left for the operator
+    assert not later.has_files("silver", "gone")
+    third = Lake(spark, lake.root)
+    third.unregister("silver", "kept")
+    assert third.attach() == ["silver.kept"]
+    assert [r.table_name for r in third.inventory().collect()] == ["kept"]
+    third.publish(frame(spark, [(5, "e")]), "silver", "gone")
+    assert third.table("silver", "gone").collect() == [(5, "e")]
+
+
+def test_dropped_landing_files_are_listed_by_prefix(spark, lake):
+    import os
+    os.makedirs(lake.landing_root)
+    for name in ("estoque_1.csv", "estoque_2.csv", "Estoque_1.csv"):
+        with open(f"{lake.landing_root}/{name}", "w") as f:
+            f.write("produto,estoque_atual\nx,1\n")
+    listed = lambda prefix: sorted(r.table_name for r in lake.inventory(["landing"], prefix).collect())
+    assert listed("") == ["Estoque_1.csv", "estoque_1.csv", "estoque_2.csv"]
+    assert listed("estoque_1") == ["estoque_1.csv"] and listed("%") == []
