@@ -30,8 +30,8 @@ def run_orders_cdc_stream_merge(spark: SparkSession, source_dir: str, lake_root:
     lake = open_lake(spark, lake_root)
     (snapshot,) = sources(spark, source_dir, "shop_orders")
     ckpt = f"{lake.root}/_checkpoints/orders_merge"
-    _twice(lambda: J.start_orders_merge(lake, stream_table(spark, source_dir, "order_changes"), ckpt))
-    return J.publish_current_orders(lake, snapshot)
+    _twice(lambda: J.start_orders_merge(lake, stream_table(spark, source_dir, "order_changes"), snapshot, ckpt))
+    return lake.table("silver", "orders")
 
 
 def run_stream_stock_by_category(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

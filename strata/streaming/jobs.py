@@ -3,13 +3,13 @@
 Exactly-once across stops and restarts comes from Spark itself: the file
 source logs which files each micro-batch read, stateful operators (dedup,
 aggregation) keep their state in the checkpoint, and every sink is idempotent
-for a replayed batch (the Parquet file sink's commit log, a full staged
-replace of a small gold table, or an append whose repeats the reader ignores).
+for a replayed batch (the Parquet file sink's commit log, a full
+replace of a table).
 
 The kept gold tables are aggregates whose size is bounded by the calendar or
 the catalog (days, hours x change kinds, categories), so they are written in
-complete mode.  The order merge appends each batch's latest changes to a log
-and resolves the log (a per-order maximum) when current orders are published.
+complete mode.  What the dedups remember grows with the keys seen; it lies in
+RocksDB on the executors' disks, not in their memory.
 """
 
 from __future__ import annotations
@@ -26,7 +26,11 @@ from strata.operators import stock as K
 from strata.sources import landing as L
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _writer(df: DataFrame, checkpoint: str, once: bool):
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if once else w
 
@@ -51,29 +55,24 @@ def ingested_quarantine(lake: Lake, sink_path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- orders
-def start_orders_merge(lake: Lake, changes: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append each micro-batch's latest change per order to silver's change log.
-
-    The stream keeps no state: every batch reduces its changes to one row per
-    order (``max_by`` on changed_at, change_id) and appends them.  Because the
-    current state is the maximum over the whole log, a batch replayed after a
-    failure, a change delivered twice and a change arriving after a newer one
-    all leave it unchanged.  Per-batch work is proportional to the batch.
+def start_orders_merge(lake: Lake, changes: DataFrame, snapshot: DataFrame, checkpoint: str,
+                       once: bool = True) -> StreamingQuery:
+    """Keep silver.orders current while changes stream in.
+
+    The stream keeps no state of its own.  Each micro-batch is folded into
+    silver.order_changes_latest, which holds one row per changed order (the
+    latest by changed_at, change_id), and the orders are published from it.  A
+    batch replayed after a failure, a change delivered twice and a change that
+    arrives after a newer one all leave that maximum as it is.
     """
-    log_path = lake.table_path("silver", "order_changes_log")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (C.latest_changes(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(log_path))
-
-    return _writer(changes, checkpoint, once).foreachBatch(append).start()
-
-
-def publish_current_orders(lake: Lake, snapshot: DataFrame) -> DataFrame:
-    """Resolve the change log against the snapshot and publish silver.orders."""
-    log = lake.spark.read.parquet(lake.table_path("silver", "order_changes_log"))
-    latest = lake.publish(C.latest_changes(log), "silver", "order_changes_latest")
-    return lake.publish(C.current_orders(snapshot, latest), "silver", "orders")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = C.latest_changes(batch)
+        if lake.has_files("silver", "order_changes_latest"):
+            latest = C.merge_latest(lake.read_table("silver", "order_changes_latest"), latest)
+        latest = lake.publish(latest, "silver", "order_changes_latest")
+        lake.publish(C.current_orders(snapshot, latest), "silver", "orders")
+
+    return _writer(changes, checkpoint, once).foreachBatch(merge).start()
 
 
 # ---------------------------------------------------------------- kept gold

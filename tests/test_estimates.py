@@ -3,6 +3,7 @@ against brute force on the small tables."""
 
 import itertools
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -151,3 +152,14 @@ def test_segments_forecast_and_risk_are_sane(spark, medium_dir):
     scored, auc = M.cancellation_risk(t["shop_orders"], t["order_items"], t["products"], t["customers"])
     probs = [r.cancel_probability for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs) and 0.0 <= auc <= 1.0
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_registered_sample_keeps_its_bounds_in_every_state(spark, data_root, size):
+    from strata.plans.models import run_sample_orders_by_state
+    from strata.plans.sales import _orders_from_sources
+    folder = os.path.join(data_root, size)
+    population = {r.customer_state: r["count"] for r in _orders_from_sources(spark, folder).groupBy("customer_state").count().collect()}
+    sample = {r.customer_state: r["count"] for r in run_sample_orders_by_state(spark, folder).groupBy("customer_state").count().collect()}
+    for state, n in population.items():
+        assert abs(sample.get(state, 0) - 0.01 * n) <= 3 * (0.01 * n) ** 0.5 + 1, state

@@ -38,8 +38,8 @@ def test_orders_merge_survives_restarts(spark, small_dir):
     snap = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
     changes = spark.read.parquet(f"{small_dir}/order_changes.parquet")
     stream_in_three_runs(spark, changes, "change_id",
-                         lambda s, ck: J.start_orders_merge(lake, s, ck))
-    got = sorted(J.publish_current_orders(lake, snap).collect())
+                         lambda s, ck: J.start_orders_merge(lake, s, snap, ck))
+    got = sorted(lake.table("silver", "orders").collect())
     assert got == sorted(C.merge_changes(snap, changes).collect())
 
 
@@ -91,3 +91,20 @@ def test_landing_folder_stream_ingests_each_file_once(spark, tmp_path):
     recs = sorted((r.produto, r.estoque_atual) for r in J.ingested_records(lake, sink).collect())
     assert recs == [("x", 1), ("y", 2), ("z", 3)]
     assert [r.file_name for r in J.ingested_quarantine(lake, sink).collect()] == ["c.csv"]
+
+
+def test_a_file_much_older_than_the_newest_is_ingested(spark, tmp_path):
+    import os
+    import time
+
+    from strata.streaming.sources import stream_landing_folder
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    drop = tmp_path / "landing"
+    drop.mkdir()
+    sink, ckpt = lake.table_path("bronze", "landing_parsed"), str(tmp_path / "ckpt")
+    (drop / "new.csv").write_text("produto,estoque_atual\nx,1\n", encoding="utf-8")
+    run_until_caught_up(J.start_landing_ingest(stream_landing_folder(spark, str(drop)), sink, ckpt))
+    (drop / "old.csv").write_text("produto,estoque_atual\ny,2\n", encoding="utf-8")
+    os.utime(drop / "old.csv", (time.time() - 30 * 86400,) * 2)
+    run_until_caught_up(J.start_landing_ingest(stream_landing_folder(spark, str(drop)), sink, ckpt))
+    assert sorted(r.produto for r in J.ingested_records(lake, sink).collect()) == ["x", "y"]
