@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.types import coerce_date_columns, normalize_types, type_report
 from strata.operators import analytics as A
+from strata.operators import audit as U
 from strata.operators import quality as Q
 from strata.operators import sales as S
 from strata.plans.common import open_lake, sources
@@ -140,3 +141,16 @@ def run_stock_days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, stock on hand against the last 30 days of sales."""
     stock, products = sources(spark, source_dir, "stock_counts", "products")
     return A.stock_days_of_cover(stock, products, _silver(spark, source_dir))
+
+
+def run_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line between bronze and gold: sold, or the first reason why it is not in sales."""
+    return U.sales_reconciliation(*sources(spark, source_dir, "order_items", "shop_orders", "products", "customers"))
+
+
+def run_source_constraint_check(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Check keys, references and required values on the lake's copies; publish the offending rows."""
+    names = {"customers": "customers", "products": "products", "orders": "shop_orders", "order_items": "order_items"}
+    tables = dict(zip(names, sources(spark, source_dir, *names.values())))
+    broken = open_lake(spark, lake_root).publish(U.constraint_violations(tables), "bronze", "constraint_violations")
+    return U.constraint_report(tables, broken)
