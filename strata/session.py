@@ -7,6 +7,8 @@ skew handling).  ``build_session`` exists for local runs and tests.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,8 @@ SESSION_DEFAULTS = {
     # way on every machine.
     "spark.sql.session.timeZone": "UTC",
     # Arrow batches sent to Python workers are cut by size as well as by
-    # rows, so a batch of large landing files cannot exhaust worker memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # rows, so a batch of long texts cannot exhaust worker memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 1024 * 1024),
 }
 
 
@@ -100,14 +102,17 @@ def build_session(app_name: str = "strata", master: str = "local[*]",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or need scratch tables write below it, never to a
-    machine-local folder.  Raises if the session names no such folder.
+    Jobs that cut lineage or need scratch tables write below it.  Where the
+    session names no such folder, a local session gets a new temporary one; on a
+    cluster, where machines don't share it, that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder")
+        path = tempfile.mkdtemp(prefix="strata-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
