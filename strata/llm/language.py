@@ -217,7 +217,7 @@ def identify(spark: SparkSession, docs: DataFrame, network: Network, text: str =
         known = [i for i, t in enumerate(texts) if t and LETTER.search(t) and net.languages]
         while known:
             some, size = [], 0
-            while known and size < 16 << 20:
+            while known and size < 2 << 20:
                 some.append(known.pop())
                 size += len(texts.iloc[some[-1]])
             found = net.pooled([texts.iloc[i].encode("utf-8", "surrogatepass") for i in some])
@@ -226,5 +226,7 @@ def identify(spark: SparkSession, docs: DataFrame, network: Network, text: str =
             out.iloc[some, 1] = np.clip(found[np.arange(len(some)), best], 0, 1)
         return out
 
+    # Else a filter on the result would be moved below it and run the network a second time.
+    once = predict.asNondeterministic()
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*kept, predict(text).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    return docs.select(*kept, once(text).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")

@@ -77,7 +77,7 @@ def tokenize_pieces(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
                                  int(seen[b - a])))
                     seen[b - a] += 1
                 size += ids.size
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield _batch(rows)
                     rows, size = [], 0
             if rows:
