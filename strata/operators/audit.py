@@ -60,8 +60,10 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), c) for c in df.columns]), lambda c: c.isNotNull())
         found.append(row.select("table_name", F.explode(nulls).alias("column_name"), F.lit("not_null").alias("rule"), "row"))
         # Copies are counted map-side; only keys that repeat are joined back.
-        repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("n")).where("n > 1")
-        firsts = (row.join(repeated, F.col(key) == F.col("_key")).groupBy("table_name", "_key", "row").agg(F.count("*").alias("copies"), F.max("n").alias("n")))
+        repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+            F.count("*").alias("n")).where("n > 1").drop("n")
+        firsts = (row.join(repeated, F.col(key) == F.col("_key"))
+                  .groupBy("table_name", "_key", "row").agg(F.count("*").alias("copies")))
         least = firsts.groupBy("_key").agg(F.min("row").alias("kept"))
         extra = firsts.join(least, "_key").withColumn("copies", F.col("copies") - (F.col("row") == F.col("kept")).cast("int"))
         found.append(extra.where("copies > 0").select("table_name", F.lit(key).alias("column_name"), F.lit("unique").alias("rule"), "row",

@@ -30,7 +30,7 @@ def records(files, wanted):
     (landing.run_landing_csv, lambda ext, fmt: ext not in ("json", "jsonl")),
     (landing.run_landing_json, lambda ext, fmt: ext == "json" and fmt != "json_lines"),
     (landing.run_landing_json_lines, lambda ext, fmt: fmt == "json_lines"),
-    (landing.run_landing_stock_ingest, lambda ext, fmt: True)], ids=lambda x: getattr(x, "__name__", "") if "run" in getattr(x, "__name__", "") else "")
+    (landing.run_landing_stock_ingest, lambda ext, fmt: True)], ids=["csv", "json", "lines", "ingest"])
 def test_landing_records(spark, small_dir, files, job, wanted):
     key = lambda r: (r[0], r[1])
     assert sorted(map(tuple, job(spark, small_dir).collect()), key=key) == sorted(records(files, wanted), key=key)
