@@ -18,6 +18,7 @@ block is small; documents only meet it in a join on their block.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,12 +102,13 @@ class Mix:
 
     ``sizes`` has one row for each document, ``n`` times if its row is repeated;
     repeated rows are taken equally often.  ``sources`` has the targets and
-    ``blocks`` the passes over each block and the shards they go to.
+    ``blocks`` the passes over each block and the shards they go to.  There are
+    ``2 ** depth`` shards; by default their number follows the words to mix.
     """
 
     def __init__(self, spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  source: str = "source", weigh=repeating_weights, most: int = 3, block_docs: int = 1000,
-                 depth: int = 4, seed: int = 0):
+                 depth: int | None = None, shard_words: int = 8_000_000, seed: int = 0):
         configure(spark)
         self.seed, self.keys = seed, (doc_id, text, source)
         rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(source).alias("source"),
@@ -126,6 +128,9 @@ class Mix:
         blocks = blocks.join(further, blocks["source"].eqNullSafe(further["s"]) & (blocks["block"] == further["b"]), "left").select(
             "source", "block", (F.col("whole") + F.coalesce(F.col("all_fit").cast("int"), F.lit(0))).alias("sure"),
             (F.col("whole") + F.col("again").isNotNull().cast("int")).alias("passes"))
+        if depth is None:       # as many shards as keep each to about shard_words, so that a task's share doesn't grow
+            words = self.sources.agg(F.sum("words")).first()[0] or 0
+            depth = max(3, math.ceil(math.log2(max(1, words / shard_words))))
         dealt = _deal(blocks.where("passes > 0"), depth, seed)
         self.blocks = stage_table(spark, blocks.join(
             dealt, blocks["source"].eqNullSafe(dealt["s"]) & (blocks["block"] == dealt["b"]), "left").select(
@@ -172,7 +177,7 @@ class Mix:
                         (F.col("copies") * F.col("size")).alias("taken")))
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: all columns of the documents, one row per copy, in ``2 ** depth`` shuffled partitions.
+        """The mix itself: all columns of the documents, one row per copy, in one shuffled partition per shard.
 
         ``docs`` are the documents that the mix was made from.
         """
