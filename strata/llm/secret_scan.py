@@ -7,6 +7,10 @@ from its characters.  Within that alphabet, a chi-squared test asks whether all
 characters are equally common, a runs test whether high and low ones alternate
 as by chance, and a serial test whether neighbours are unrelated.
 
+A key often follows a variable name or a path without a blank, as in ``KEY=...``.
+The words in front would make the whole look like language, so the parts between
+such joints are judged as well, each as a string of its own.
+
 Words and identifiers fail these tests, keys pass.  How small a p-value tells a
 word depends on how many strings are tested, so the limits come from a
 false-discovery procedure over the whole corpus, for each encoding and length
@@ -30,6 +34,10 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Parts of a candidate that may be a key behind a name or a path: between equals signs (padding stays with
+#: the part before it), between slashes too, and runs of letters and digits alone.
+PARTS = [r"[A-Za-z0-9+/_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?", r"[A-Za-z0-9+_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?",
+         r"[A-Za-z0-9]{20,}"]
 #: Encodings from the narrowest alphabet to the widest; the first that holds all characters is inferred.
 ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
@@ -65,6 +73,29 @@ def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int =
             .withColumn(name, F.expr(spans)).drop("_found", "_gap", "_own", "_counted"))
 
 
+def with_candidates(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add an array of the spans to judge, each once: all candidates and their parts, by start and end."""
+    rows = with_spans(rows, text, name, CANDIDATE)
+    # Parts lie within candidates, so most texts need no further search.
+    rows = rows.withColumn("_joined", F.when(F.size(name) > 0, F.col(text)).otherwise(""))
+    parts = [f"_part{i}" for i in range(len(PARTS))]
+    for part, pattern in zip(parts, PARTS):
+        rows = with_spans(rows, "_joined", part, pattern)
+    return (rows.withColumn("_spans", F.sort_array(F.concat(name, *parts)))
+            .withColumn(name, F.expr("filter(_spans, (s, i) -> NOT s <=> get(_spans, i - 1))"))
+            .drop("_joined", "_spans", *parts))
+
+
+def outermost(spans: str) -> Column:
+    """The spans that lie in no other; of any two spans, one holds the other or they are apart."""
+    return F.expr(f"""aggregate(
+        array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
+        named_struct('at', 0, 'spans', CAST(array() AS {SPAN})),
+        (a, s) -> CASE WHEN s.start < a.at THEN a ELSE named_struct('at', s.end, 'spans', array_append(
+            a.spans, named_struct('start', s.start, 'end', s.end))) END,
+        a -> a.spans)""")
+
+
 def _tail(z: str) -> str:
     """The chance that a standard normal value exceeds z >= 0, to about seven digits."""
     t = f"(1 / (1 + 0.2316419 * {z}))"
@@ -123,9 +154,8 @@ def randomness_limits(docs: DataFrame, text: str = "text", false_share: float =
     """
     # The outer form keeps Spark from matching every text twice, to filter and to explode.
     tokens = docs.select(F.explode_outer(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("token"))
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.char_length("token").alias("end")))
-    tested = with_randomness(tokens.where("token IS NOT NULL").withColumn("spans", whole), "token", "spans")
-    strings = tested.select(F.get("spans", F.lit(0)).alias("s")).where("s IS NOT NULL").select(
+    tested = with_randomness(with_candidates(tokens.where("token IS NOT NULL"), "token", "spans"), "token", "spans")
+    strings = tested.select(F.explode("spans").alias("s")).select(
         "s.encoding", "s.band", F.ceil(F.log10(F.greatest("s.p", F.lit(1e-30))) * 10).alias("bin"))
     counted = strings.groupBy("encoding", "band", "bin").agg(F.count("*").alias("n"))
     ranked = counted.selectExpr("*", "sum(n) OVER (PARTITION BY encoding, band ORDER BY bin) AS up_to",
@@ -140,7 +170,8 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
 
     Kinds are ``assign``, ``access``, ``hex`` and, for strings that pass as
     random and touch no other secret, ``random``.  Such a string needs a p-value
-    above its group's limit and of at least ``least_p``.  A null text has no
+    above its group's limit and of at least ``least_p``; of a string and its parts,
+    the longest that passes is taken.  A null text has no
     secrets.  All rows and columns stay; an input column ``secrets`` is replaced.
     """
     configure(docs.sparkSession)
@@ -150,7 +181,7 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
     rows = docs.select(F.struct(*kept).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     for kind, (pattern, group, least) in FORMS.items():
         rows = with_spans(rows, "_text", kind, pattern, group, least)
-    rows = with_randomness(with_spans(rows, "_text", "_candidates", CANDIDATE), "_text", "_candidates")
+    rows = with_randomness(with_candidates(rows, "_text", "_candidates"), "_text", "_candidates")
     known = F.concat(*FORMS)
 
     def is_random(s: Column) -> Column:
@@ -160,7 +191,8 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
         return (s["p"] > bar) & (s["p"] >= least_p) & ~F.exists(
             "_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
 
-    rows = rows.withColumn("_known", known).withColumn("random", F.filter("_candidates", is_random))
+    rows = (rows.withColumn("_known", known).withColumn("_passed", F.filter("_candidates", is_random))
+            .withColumn("random", outermost("_passed")))
     order = {kind: i for i, kind in enumerate([*FORMS, "random"])}
 
     def labelled(kind: str, i: int) -> Column:
