@@ -1,11 +1,13 @@
 """Secrets in documents: known forms, and strings too random to be language.
 
 Three known forms come first: values assigned to a password or token, access key
-ids, and long hexadecimal strings.  Other long strings of letters and digits are
+ids, and long hexadecimal strings.  Other long strings of letters or digits are
 then judged by a battery of randomness tests.  Each string's encoding is inferred
 from its characters.  Within that alphabet, a chi-squared test asks whether all
-characters are equally common, a runs test whether high and low ones alternate
-as by chance, and a serial test whether neighbours are unrelated.
+characters are equally common, a frequency test whether its two halves are, a
+runs test whether high and low ones alternate as by chance, and a serial test
+whether neighbours are unrelated.  Strings of letters or digits alone are judged
+like others.
 
 A key often follows a variable name or a path without a blank, as in ``KEY=...``.
 The words in front would make the whole look like language, so the parts between
@@ -38,11 +40,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: the part before it), between slashes too, and runs of letters and digits alone.
 PARTS = [r"[A-Za-z0-9+/_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?", r"[A-Za-z0-9+_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?",
          r"[A-Za-z0-9]{20,}"]
+#: Letters from common to rare in European languages, so that words keep to one end of an alphabet.
+LETTERS = "etaoinsrhlducmpgbfvkwyzjxq"
 #: Encodings from the narrowest alphabet to the widest; the first that holds all characters is inferred.
-ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-             "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
-             "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
-             "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="}
+#: Small and capital letters stand at opposite ends, as identifiers mostly keep to one of them.
+ALPHABETS = {"digits": "0123456789", "hex": "0123456789abcdef", "HEX": "0123456789ABCDEF",
+             "lower": LETTERS, "upper": LETTERS.upper(), "base32": LETTERS.upper() + "234567",
+             "base36": LETTERS + "0123456789", "letters": LETTERS + LETTERS.upper(),
+             "base62": LETTERS + "0123456789" + LETTERS.upper(),
+             "base64": LETTERS + "0123456789+/_=-" + LETTERS.upper()}
 SPAN = "array<struct<start:int,end:int>>"
 
 
@@ -104,10 +110,7 @@ def _tail(z: str) -> str:
 
 
 def with_randomness(rows: DataFrame, text: str, spans: str) -> DataFrame:
-    """Judge the given spans of each text: start, end, encoding, length band and the tests' p-value.
-
-    Strings without a letter or without a digit are words or numbers and left out.
-    """
+    """Judge the given spans of each text: start, end, encoding, length band and the tests' p-value."""
     encoding = "CASE " + " ".join(f"WHEN s.token RLIKE '^[{chars}]+$' THEN '{kind}'" for kind, chars in ALPHABETS.items()
                                   if kind != "base64") + " ELSE 'base64' END"
     alphabet = "CASE s.encoding " + " ".join(f"WHEN '{k}' THEN '{a}'" for k, a in ALPHABETS.items()) + " END"
@@ -115,7 +118,6 @@ def with_randomness(rows: DataFrame, text: str, spans: str) -> DataFrame:
         # The strings themselves, with their inferred encoding.
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, "
         f"'token', substring({text}, s.start + 1, s.end - s.start)))",
-        f"filter({spans}, s -> s.token RLIKE '[0-9]' AND s.token RLIKE '[A-Za-z]')",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'token', s.token, 'encoding', {encoding}))",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'token', s.token, 'encoding', s.encoding, "
         f"'alphabet', {alphabet}))",
@@ -130,15 +132,16 @@ def with_randomness(rows: DataFrame, text: str, spans: str) -> DataFrame:
         "'squares', s.squares, 'codes', transform(s.codes, c -> c - (s.k + 1) / 2)))",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'encoding', s.encoding, 'n', s.n, "
         "'uniform', greatest(0D, (s.k / s.n * s.squares - s.n - (s.k - 1)) / sqrt(2 * (s.k - 1) * (s.n - 1) / s.n)), "
+        "'halves', abs(aggregate(s.codes, 0D, (a, x) -> a + sign(x))) / sqrt(s.n), "
         "'runs', abs(aggregate(zip_with(s.codes, slice(s.codes, 2, greatest(0, size(s.codes) - 1)), "
         "(a, b) -> CASE WHEN b IS NULL THEN 0D WHEN (a > 0) <> (b > 0) THEN 0.5D ELSE -0.5D END), 0D, (a, x) -> a + x)) "
         "/ (sqrt(s.n - 1) / 2), "
         "'serial', abs(aggregate(zip_with(s.codes, slice(s.codes, 2, greatest(0, size(s.codes) - 1)), "
         "(a, b) -> coalesce(a * b, 0D)), 0D, (a, x) -> a + x)) / (sqrt(s.n - 1) * (s.k * s.k - 1) / 12)))",
-        # The least of the three p-values, corrected for taking the least of three.
+        # The least of the four p-values, corrected for taking the least of four.
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'encoding', s.encoding, "
-        "'band', int(log2(s.n)), 'p', least(1D, 3 * least("
-        f"{_tail('s.uniform')}, 2 * {_tail('s.runs')}, 2 * {_tail('s.serial')}))))",
+        "'band', int(log2(s.n)), 'p', least(1D, 4 * least("
+        f"{_tail('s.uniform')}, 2 * {_tail('s.halves')}, 2 * {_tail('s.runs')}, 2 * {_tail('s.serial')}))))",
     ]
     for step in steps:
         rows = rows.withColumn(spans, F.expr(step))
