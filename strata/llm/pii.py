@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.session import configure
 
 KINDS = ["email", "ip", "card", "phone"]
-LONGEST = 15          # tokens of a span
+LONGEST = 24          # tokens of a span; a written-out "(at)" or "(dot)" is one
 MARGIN = 3.0          # how much likelier than plain text a span must be (natural logarithm)
 
 # Possessive repeats and the look-behind keep long runs linear; they change no match.
@@ -78,7 +78,13 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
 #: Stretches worth segmenting: seven digits or more with little between them, and what surrounds an at sign.
 NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/:,]{0,2}[0-9]){6,}")
 AT = re.compile(r"@|\(at\)|\[at\]")
-TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
+TOKEN = re.compile(r"\s*+[(\[](?:at|dot)[)\]]\s*+|[0-9]+|[^\W\d_]+|\s+|.", re.S)
+#: The parts of an address after an at sign, and those before it read backwards; no more than a span can hold.
+AFTER_AT = re.compile(r"\s*+(?:[^\W\d_]++|[0-9]++|[._%%+-]|\s*+[(\[]dot[)\]]\s*+){0,%d}" % LONGEST)
+BEFORE_AT = re.compile(r"\s*+(?:[^\W\d_]++|[0-9]++|[._%%+-]|\s*+[)\]]tod[(\[]\s*+){0,%d}" % LONGEST)
+#: What shows that an address goes on beyond a span.
+GOES_ON = re.compile(r"\s?(?:@|[(\[](?:at|dot)[)\]])|\.[^\W_]")
+CAME_FROM = re.compile(r"(?:@|[(\[](?:at|dot)[)\]])\s?$|[^\W_]\.$")
 CUES = {"email": ("mail", "email", "contact", "write"), "ip": ("ip", "host", "server", "address"),
         "card": ("card", "visa", "mastercard", "amex", "credit"),
         "phone": ("tel", "phone", "call", "mobile", "fax", "telefon", "teléfono")}
@@ -103,6 +109,7 @@ def span_features(text: str, start: int, end: int) -> list[str]:
         if "@" in span or re.search(r"[(\[]at[)\]]", span):
             out.append("at")
             out.append("dots" if "." in span or "dot" in span else "no dots")
+            out += ["words apart"] * bool(re.search(r"\w\s+\w", span))
     if 12 <= len(digits) <= 19:
         out.append("luhn" if luhn(digits) else "no luhn")
     if len(groups) == 4 and span.count(".") == 3:
@@ -112,6 +119,7 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     before, after = text[max(0, start - 1):start], text[end:end + 1]
     out += ["joined before"] * (before.isalnum() or before in tuple("+@._%-(/$€£#")) * bool(before)
     out += ["joined after"] * (after.isalnum() or after in tuple("@_%)/")) * bool(after)
+    out += ["goes on"] * bool(GOES_ON.match(text, end)) + ["came from"] * bool(CAME_FROM.search(text[max(0, start - 6):start]))
     words = re.findall(r"[^\W\d_]+", text[max(0, start - AROUND):start].lower())[-2:]
     return out + [f"cue {kind}" for kind, cues in CUES.items() if any(w in cues for w in words)]
 
@@ -194,7 +202,9 @@ def made_up_line(rng: np.random.Generator) -> tuple[str, list[tuple[int, int, st
 
     def email():
         at, dot = rng.choice([["@", "."], [" (at) ", " (dot) "], ["[at]", "[dot]"], [" @ ", "."]])
-        return f"{word()}{at}{word()}{dot}{rng.choice(['com', 'org', 'net', 'de'])}"
+        name = word() + rng.choice(["", "", f".{word()}", f"{dot}{word()}"])
+        hosts = dot.join(word() for _ in range(rng.choice([1, 1, 2, 3])))
+        return f"{name}{at}{hosts}{dot}{rng.choice(['com', 'org', 'net', 'de'])}"
 
     def ip():
         return ".".join(str(x) for x in rng.integers(10, 256, 4))
@@ -271,10 +281,14 @@ def _marginals(lat: Lattice, scores: np.ndarray) -> np.ndarray:
 def loose_spans(text: str, strict: list[tuple[int, int, str]], model: SpanModel) -> list[tuple[int, int, str]]:
     """What the model adds to the strict finds, which stay as they are."""
     fixed = [(a, b) for a, b, _ in strict]
-    spots = [m.span() for m in NUMBER.finditer(text)] + [m.span() for m in AT.finditer(text)]
-    out, done, first = [], 0, 0
-    for start, end in sorted(spots):
-        a, b = max(done, start - AROUND), min(len(text), end + AROUND)
+    spots = [(*m.span(), False) for m in NUMBER.finditer(text)] + [(*m.span(), True) for m in AT.finditer(text)]
+    out, done, first, last_at = [], 0, 0, 0
+    for start, end, is_at in sorted(spots):
+        left, right = start, end
+        if is_at:
+            left -= BEFORE_AT.match(text[last_at:start][::-1]).end()
+            right, last_at = AFTER_AT.match(text, end).end(), end
+        a, b = max(done, left - AROUND), min(len(text), right + AROUND)
         while first < len(fixed) and fixed[first][1] <= a:
             first += 1
         near = []
