@@ -75,8 +75,9 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
 
 # --- The model -----------------------------------------------------------------------------------
 
-#: Stretches worth segmenting: seven digits or more with little between them, and what surrounds an at sign.
-NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/:,]{0,2}[0-9]){6,}")
+#: Stretches worth segmenting: seven digits or more with little between them, as in "555-1234" or
+#: "(555) - 123 - 4567", and what surrounds an at sign.
+NUMBER = re.compile(r"[+(]?[0-9](?:(?:[ ().\-/:,]{0,2}|\)? [.\-/:,] \(?)[0-9]){6,}")
 AT = re.compile(r"@|\(at\)|\[at\]")
 TOKEN = re.compile(r"\s*+[(\[](?:at|dot)[)\]]\s*+|[0-9]+|[^\W\d_]+|\s+|.", re.S)
 #: The parts of an address after an at sign, and those before it read backwards; no more than a span can hold.
@@ -197,8 +198,8 @@ def made_up_line(rng: np.random.Generator) -> tuple[str, list[tuple[int, int, st
 
     def phone():
         a, b, c = digits(3), digits(3), digits(4)
-        return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a} {b} {c}", f"{a}.{b}.{c}", f"+1 ({a}) {b}-{c}", f"+49 {a} {b}{c}",
-                           f"0{a}/{b}{c}"])
+        return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a} {b} {c}", f"{a}.{b}.{c}", f"{a} - {b} - {c}",
+                           f"({a}) - {b} - {c}", f"+1 ({a}) {b}-{c}", f"+49 {a} {b}{c}", f"0{a}/{b}{c}"])
 
     def email():
         at, dot = rng.choice([["@", "."], [" (at) ", " (dot) "], ["[at]", "[dot]"], [" @ ", "."]])
@@ -214,7 +215,8 @@ def made_up_line(rng: np.random.Generator) -> tuple[str, list[tuple[int, int, st
         return rng.choice([f"{y}-{m:02}-{d:02}", f"{d:02}/{m:02}/{y}", f"{y}-{m:02}-{d:02} {m:02}:{d:02}", digits(7), digits(9), digits(10),
                            digits(13), digits(16), digits(24), f"{rng.integers(1, 99)},{digits(3)},{digits(3)}", f"{digits(4)} {digits(4)}",
                            f"3.{digits(10)}", f"{y}, {y}, {y}", f"{d} {m} {digits(2)} {digits(2)} {digits(3)} {digits(2)}",
-                           f"{digits(3)}-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"{y}-{y + 1}"])
+                           f"{digits(3)}-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"{y}-{y + 1}",
+                           f"{y} - {y + 1}", f"{d:02} - {m:02} - {y}", f"{y} - {m:02} - {d:02}"])
 
     make = {"email": email, "ip": ip, "card": card, "phone": phone}
     text, spans = word(), []
