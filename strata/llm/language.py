@@ -176,12 +176,14 @@ def labelled_snippets(labelled: DataFrame, text: str = "text", lang: str = "lang
     """(lang, snippet) of at most ``per_language`` texts of each language, from anywhere in the text.
 
     The texts with the smallest hashes are taken, so the sample depends on nothing but the rows.
+    Copies of a text count once, else one text could fill a language's sample.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.col(text).alias("text"))
     # Only rows whose hash lies in the lowest part of its range can be among a language's smallest.
     # That part holds about four times the sample, so a common language is never sorted whole.
-    counts = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()
+    # An estimate of the different texts is close enough for that.
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("h")).collect()
     share = F.lit(1.0)
     for name, n in counts:
         if n > 4 * per_language:
@@ -190,7 +192,7 @@ def labelled_snippets(labelled: DataFrame, text: str = "text", lang: str = "lang
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     return (rows.where(F.col("h") / 2.0**64 + 0.5 <= share)
             .select("lang", "h", F.substring("text", start, F.lit(length)).alias("snippet"))
-            .withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "h", "snippet"))
+            .distinct().withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "h", "snippet"))
 
 
 def fit(spark: SparkSession, labelled: DataFrame, text: str = "text", lang: str = "lang",

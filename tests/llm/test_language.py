@@ -77,3 +77,9 @@ def test_held_out_documents_are_named_right(spark, data_root):
     lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     out = jobs.run_identify_languages(spark, folder).join(lang, "doc_id").where("held_out").toPandas()
     assert len(out) > 150 and (out.lang == out.lang_pred).mean() > 0.95
+
+
+def test_copies_count_once_in_the_training_sample(spark):
+    docs = spark.createDataFrame([(f"{TEXTS['en']}{i}", "en") for i in range(40) for _ in range(20)], "text string, lang string")
+    rows = L.labelled_snippets(docs, per_language=10).collect()
+    assert len(rows) == len({r.h for r in rows}) == 10
