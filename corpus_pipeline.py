@@ -20,8 +20,14 @@ LEAST_SHARE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; name the language where none is given."""
-    found = language.identify(spark, docs.select(F.struct("*").alias("row"), "text"), fit_languages(spark, docs))
+    """Drop documents in no recognisable language; name the language where none is given.
+
+    Without any labelled document to learn from, all documents with letters stay as they are.
+    """
+    network = fit_languages(spark, docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(spark, docs.select(F.struct("*").alias("row"), "text"), network)
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
     return kept.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`")
                          for c in docs.columns])

@@ -48,6 +48,14 @@ def test_each_stage_takes_effect(spark):
     assert packed.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, lang string, source string").withColumn(
+        "lang", F.lit(None).cast("string"))
+    kept = C.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in made_up_documents()} - {2000, 2001, 2002}
+
+
 def test_an_empty_table_runs_through(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in C.STAGES:
