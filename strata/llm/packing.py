@@ -2,10 +2,9 @@
 
 Documents become pieces of at most ``capacity`` tokens.  Only the histogram of
 piece lengths, at most ``capacity`` numbers, decides how sequences are filled.
-The fractional optimum over all possible fillings (configurations) is
-approached by multiplicative weights: lengths that are still badly covered gain
-weight, and a knapsack over the capacity prices the next fillings.  The result
-is rounded to whole sequences, and the few pieces left are packed by best fit.
+A greedy cover chooses among all possible fillings: lengths that are still badly
+covered gain weight, a knapsack over the capacity prices the next fillings, and
+each is used until one of its lengths runs out.  The result is rounded to whole sequences, and the few pieces left are packed by best fit.
 
 The plan then holds a few thousand fillings and how often each is used.  Pieces
 are numbered within their length, without gathering a length in one task, and
