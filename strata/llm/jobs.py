@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, mixing, packing, pii, quality, secret_scan, sharding, simhash, topk, urls
+from strata.llm import alignment, jaccard, language, manifest, mixing, packing, pii, quality, secret_scan, sharding, simhash, topk, urls
 from strata.session import configure
 from strata.sources.tables import read_source
 
@@ -108,3 +108,32 @@ def run_find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     base, spans = span_digest("personal", pii.KINDS)
     return found.select("doc_id", *[count_kind("personal", k).alias(f"n_{k}") for k in pii.KINDS],
                         base.alias("base_sha256"), spans.alias("spans"))
+
+
+def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, tried on the document without its line breaks for half of the ids."""
+    docs = _table(spark, source_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    leaf = manifest.row_hash([*columns, "text"])
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0,
+                     manifest.row_hash([*columns, F.replace("text", F.lit("\n"), F.lit(""))])).otherwise(leaf)
+    made = manifest.build(spark, docs.select("doc_id", "source", leaf.alias("leaf"), changed.alias("changed")),
+                          leaf="leaf", tree="source", order="doc_id")
+    found = manifest.proofs(spark, made).withColumn("folded_root", manifest.fold("row.changed", "proof"))
+    root = F.lit(made.root).cast("string")
+    return found.select("row.doc_id", F.col("hash").alias("leaf"), "subroot", root.alias("root"),
+                        manifest.proof_hash("proof").alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == root).alias("verified"))
+
+
+def run_align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return alignment.score_links(spark, alignment.align(spark, docs)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def run_jaccard_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of distinct 4-word shingles and the smallest document id it links to, directly or not."""
+    found = jaccard.near_duplicates(spark, _table(spark, source_dir, "documents"), shingle=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
