@@ -171,33 +171,37 @@ def class_links(spark: SparkSession, classes: DataFrame, docs: DataFrame, doc_id
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return stage_table(spark, verified_links(spark, ordered, classes, docs, doc_id, text, shingle, percent), "links")
 
-    groups = stage_table(spark, classes.groupBy("grp").agg(F.min("class").alias("head"), F.first("n").alias("n"),
-                                                           F.first("prefix").alias("prefix")), "groups")
-    postings = groups.select("grp", "head", "n", F.posexplode("prefix").alias("at", "token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("k"), F.min(F.struct("grp", "head", "n", "at")).alias("hub")).where("k > 1")
-    postings = stage_table(spark, postings.join(shared.drop("k"), "token").select(
-        "token", "grp", "head", "n", "at", F.col("hub.head").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.at").alias("hub_at")), "postings")
+    groups = stage_table(spark, classes.groupBy("grp").agg(F.min("class").alias("head"), F.first("n").alias("n"), F.first("prefix").alias(
+        "prefix")).withColumn("gid", F.monotonically_increasing_id()), "groups")
+    postings = groups.select("gid", "n", F.posexplode("prefix").alias("at", "token"))
+    # Most shingles stand in one group only: they leave first, before anything else is known of them.
+    shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1").select("token")
+    postings = stage_table(spark, postings.join(shared, "token"), "postings")
+    named = groups.select("grp", "gid", "head")
 
     # First each member with its group's head, and each group's head with one other of the same shingle.
-    inner = classes.join(groups.select("grp", "head"), "grp").where("class <> head").select(F.col("class").alias("a"), F.col("head").alias("b"))
-    links = verify(inner.unionByName(postings.where((F.col("head") != F.col("hub")) & _near(percent, "n", "hub_n", "at", "hub_at")).select(
-        F.col("head").alias("a"), F.col("hub").alias("b"))))
+    inner = classes.join(named, "grp").where("class <> head").select(F.col("class").alias("a"), F.col("head").alias("b"))
+    hubs = postings.groupBy("token").agg(F.min(F.struct("gid", "n", "at")).alias("hub"))
+    spokes = postings.join(hubs.select("token", F.col("hub.gid").alias("gid2"), F.col("hub.n").alias("n2"), F.col("hub.at").alias("at2")), "token")
+    spokes = spokes.where((F.col("gid") != F.col("gid2")) & _near(percent, "n", "n2", "at", "at2")).select("gid", "gid2").distinct()
+    heads = groups.select("gid", F.col("head").alias("a")), groups.select(F.col("gid").alias("gid2"), F.col("head").alias("b"))
+    links = verify(inner.unionByName(spokes.join(heads[0], "gid").join(heads[1], "gid2").select("a", "b")))
     found = connected_components(spark, links, "a", "b")
 
     # Then, where a shingle or a group is not in one component yet, all pairs of different components.
-    members = stage_table(spark, classes.select("class", "grp").join(found, F.col("class") == F.col("node"), "left").select(
-        "class", "grp", F.coalesce("component", "class").alias("part")), "members")
-    spread = members.groupBy("grp").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    open_ = postings.select("token", "grp", "n", "at").join(spread, "grp")
+    members = stage_table(spark, classes.select("class", "grp").join(named, "grp").join(found, F.col("class") == F.col("node"), "left").select(
+        "class", "gid", F.coalesce("component", "class").alias("part")), "members")
+    spread = members.groupBy("gid").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    open_ = postings.join(spread, "gid")
     unsettled = open_.groupBy("token").agg(F.min("low").alias("a"), F.max("high").alias("b")).where("a <> b").select("token")
     open_ = stage_table(spark, open_.join(unsettled, "token"), "open")
-    other = open_.select("token", *[F.col(c).alias(f"{c}2") for c in ("grp", "n", "at", "low", "high")])
+    other = open_.select("token", *[F.col(c).alias(f"{c}2") for c in ("gid", "n", "at", "low", "high")])
     one_part = (F.col("low") == F.col("high")) & (F.col("low2") == F.col("high2")) & (F.col("low") == F.col("low2"))
-    matched = open_.join(other, "token").where((F.col("grp") < F.col("grp2")) & ~one_part & _near(percent, "n", "n2", "at", "at2"))
-    matched = matched.select("grp", "grp2").distinct().unionByName(
-        spread.where("low <> high").select("grp", F.col("grp").alias("grp2")))
-    right = members.select(F.col("grp").alias("grp2"), F.col("class").alias("b"), F.col("part").alias("part2"))
-    rest = matched.join(members, "grp").join(right, "grp2").where("part <> part2").select(F.col("class").alias("a"), "b")
+    matched = open_.join(other, "token").where((F.col("gid") < F.col("gid2")) & ~one_part & _near(percent, "n", "n2", "at", "at2"))
+    matched = matched.select("gid", "gid2").distinct().unionByName(
+        spread.where("low <> high").select("gid", F.col("gid").alias("gid2")))
+    right = members.select(F.col("gid").alias("gid2"), F.col("class").alias("b"), F.col("part").alias("part2"))
+    rest = matched.join(members, "gid").join(right, "gid2").where("part <> part2").select(F.col("class").alias("a"), "b")
     return links.unionByName(verify(rest))
 
 
