@@ -10,9 +10,9 @@ of their prefixes and filtered by size and by where the common shingle stands; o
 then are they expanded, and the members' whole sets are compared.
 
 Large clusters would still give all pairs of their members.  So every group is first
-compared with one other group per shingle only.  Where that links all that hold a
-shingle, nothing is left to compare; elsewhere all pairs that are not connected yet
-are.  The components are the same as with all pairs.
+compared with one other group per shingle only, a few times over.  Where that links
+all that hold a shingle, nothing is left to compare; elsewhere all pairs that are not
+connected yet are.  The components are the same as with all pairs.
 
 Shingles are compared by 64-bit hashes, sets by 128-bit ones.
 """
@@ -164,37 +164,47 @@ def _near(percent: int, size: str, other_size: str, at: str, other_at: str) -> C
         (100 + percent) * F.least(n - F.col(at), m - F.col(other_at)) >= percent * (n + m))
 
 
-def class_links(spark: SparkSession, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle: int,
-                percent: int) -> DataFrame:
+def class_links(spark: SparkSession, sets: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle: int,
+                percent: int, rounds: int = 3) -> DataFrame:
     """Links between classes whose connected components are those of all similar pairs."""
     def verify(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return stage_table(spark, verified_links(spark, ordered, classes, docs, doc_id, text, shingle, percent), "links")
 
-    groups = stage_table(spark, classes.groupBy("grp").agg(F.min("class").alias("head"), F.first("n").alias("n"), F.first("prefix").alias(
-        "prefix")).withColumn("gid", F.monotonically_increasing_id()), "groups")
-    postings = groups.select("gid", "n", F.posexplode("prefix").alias("at", "token"))
+    groups = stage_table(spark, sets.where("n > 0").groupBy("grp").agg(
+        F.min("class").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        .withColumn("gid", F.monotonically_increasing_id()), "groups")
+    postings = groups.select("gid", F.posexplode("prefix").alias("at", "token"))
     # Most shingles stand in one group only: they leave first, before anything else is known of them.
     shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1").select("token")
-    postings = stage_table(spark, postings.join(shared, "token"), "postings")
+    postings = stage_table(spark, postings.join(shared, "token").join(groups.select("gid", "n"), "gid"), "postings")
     named = groups.select("grp", "gid", "head")
-
-    # First each member with its group's head, and each group's head with one other of the same shingle.
-    inner = classes.join(named, "grp").where("class <> head").select(F.col("class").alias("a"), F.col("head").alias("b"))
-    hubs = postings.groupBy("token").agg(F.min(F.struct("gid", "n", "at")).alias("hub"))
-    spokes = postings.join(hubs.select("token", F.col("hub.gid").alias("gid2"), F.col("hub.n").alias("n2"), F.col("hub.at").alias("at2")), "token")
-    spokes = spokes.where((F.col("gid") != F.col("gid2")) & _near(percent, "n", "n2", "at", "at2")).select("gid", "gid2").distinct()
     heads = groups.select("gid", F.col("head").alias("a")), groups.select(F.col("gid").alias("gid2"), F.col("head").alias("b"))
-    links = verify(inner.unionByName(spokes.join(heads[0], "gid").join(heads[1], "gid2").select("a", "b")))
-    found = connected_components(spark, links, "a", "b")
+
+    def unsettled(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The classes with their components so far, each group's span of components, and the shingles that more than one holds."""
+        found = connected_components(spark, links, "a", "b")
+        members = stage_table(spark, classes.select("class", "grp").join(named, "grp").join(
+            found, F.col("class") == F.col("node"), "left").select("class", "gid", F.coalesce("component", "class").alias("part")), "members")
+        spread = members.groupBy("gid").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        held = postings.join(spread, "gid")
+        tokens = held.groupBy("token").agg(F.min("low").alias("a"), F.max("high").alias("b")).where("a <> b").select("token")
+        return members, spread, stage_table(spark, held.join(tokens, "token"), "open")
+
+    # First each member with its group's head, and each group with one other that holds the same shingle:
+    # the same for all shingles at first, then one that changes with the shingle and the round.
+    links = verify(classes.join(named, "grp").where("class <> head").select(F.col("class").alias("a"), F.col("head").alias("b")))
+    open_ = postings
+    for turn in range(rounds):
+        place = F.xxhash64("gid", "token", F.lit(turn)) if turn else F.col("gid")
+        hubs = open_.groupBy("token").agg(F.min(F.struct(place.alias("place"), "gid", "n", "at")).alias("hub")).select(
+            "token", F.col("hub.gid").alias("gid2"), F.col("hub.n").alias("n2"), F.col("hub.at").alias("at2"))
+        spokes = open_.join(hubs, "token").where((F.col("gid") != F.col("gid2")) & _near(percent, "n", "n2", "at", "at2"))
+        spokes = spokes.select("gid", "gid2").distinct().join(heads[0], "gid").join(heads[1], "gid2").select("a", "b")
+        links = links.unionByName(verify(spokes))
+        members, spread, open_ = unsettled(links)
 
     # Then, where a shingle or a group is not in one component yet, all pairs of different components.
-    members = stage_table(spark, classes.select("class", "grp").join(named, "grp").join(found, F.col("class") == F.col("node"), "left").select(
-        "class", "gid", F.coalesce("component", "class").alias("part")), "members")
-    spread = members.groupBy("gid").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    open_ = postings.join(spread, "gid")
-    unsettled = open_.groupBy("token").agg(F.min("low").alias("a"), F.max("high").alias("b")).where("a <> b").select("token")
-    open_ = stage_table(spark, open_.join(unsettled, "token"), "open")
     other = open_.select("token", *[F.col(c).alias(f"{c}2") for c in ("gid", "n", "at", "low", "high")])
     one_part = (F.col("low") == F.col("high")) & (F.col("low2") == F.col("high2")) & (F.col("low") == F.col("low2"))
     matched = open_.join(other, "token").where((F.col("gid") < F.col("gid2")) & ~one_part & _near(percent, "n", "n2", "at", "at2"))
@@ -220,9 +230,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     sets = stage_table(spark, with_sets(spark, docs, doc_id, text, shingle, percent), "sets")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     classes = stage_table(spark, sets.where("n > 0").groupBy("class").agg(
-        F.min(first).alias("first"), F.first("n").alias("n"), F.first("grp").alias("grp"), F.first("prefix").alias("prefix"))
-        .select("class", "first.doc_id", "first.text_hash", "n", "grp", "prefix"), "classes")
-    links = class_links(spark, classes, docs, doc_id, text, shingle, percent)
+        F.min(first).alias("first"), F.first("grp").alias("grp")).select("class", "first.doc_id", "first.text_hash", "grp"), "classes")
+    links = class_links(spark, sets, classes, docs, doc_id, text, shingle, percent)
     found = connected_components(spark, links, "a", "b")
     parts = stage_table(spark, classes.join(found, F.col("class") == F.col("node"), "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("part")), "parts")
