@@ -11,6 +11,10 @@ that fails at any step therefore leaves the earlier version readable, and a
 frame may read the very table it replaces.  Markers are numbered and never
 overwritten, so two writers of one table cannot both succeed unnoticed.
 
+A table may also grow by loads.  ``append`` writes each load to a folder of its own
+and adds it with a marker, so a load that fails shows no rows and a load that is
+repeated adds none.  ``compact`` merges the folders into few large files.
+
 Table names belong to the lake that uses them: lakes with equal table names in
 one session each see their own rows.
 
@@ -23,7 +27,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +75,9 @@ SCRIPT_SCHEMA = T.StructType([
 #: Which lake each catalog name stands for, by Spark application.
 _CATALOG: dict[str, dict[tuple[str, str], str]] = {}
 CURRENT, UNLISTED, DROPPED = "current", "unlisted", "dropped"
+#: A load added to the version before it, and a version that holds the same rows in other files.
+ADDED, MERGED = "added", "merged"
+LOAD_PATTERN = re.compile(r"[a-z0-9_]+\Z")
 
 
 class Lake:
@@ -113,17 +120,28 @@ class Lake:
     def _home(self, layer: str, table: str) -> str:
         return f"{self.layer_path(layer)}/{valid_name(table)}"
 
-    def _marker(self, layer: str, table: str) -> tuple[int, str, str]:
-        """(number, state, version folder) of the last marker; (0, current, '') without one."""
+    def _markers(self, layer: str, table: str) -> list[tuple[int, str, str]]:
+        """(number, state, folder) of every marker so far, oldest first."""
         names = [n for n in self._children(f"{self._home(layer, table)}/_versions", folders=False) if n[:1].isdigit()]
-        if not names:
-            return 0, CURRENT, ""
-        number, state, folder = max(names).split(".")
-        return int(number), state, folder
-
-    def _mark(self, layer: str, table: str, state: str, folder: str) -> None:
-        """Make a version the current one, or take the table out: one new, empty file."""
-        number = self._marker(layer, table)[0] + 1
+        return [(int(number), state, folder) for number, state, folder in (n.split(".") for n in names)]
+
+    def _version(self, layer: str, table: str) -> tuple[int, str, list[str]]:
+        """The last marker's number, the table's state and the folders that hold its rows; (0, current, []) without markers."""
+        number, state, folders = 0, CURRENT, []
+        for number, event, folder in self._markers(layer, table):
+            if event == ADDED:
+                folders = [*(folders if state != DROPPED else []), folder]
+            elif event in (CURRENT, MERGED):
+                folders = [folder]
+            state = event if event in (UNLISTED, DROPPED) else CURRENT
+        return number, state, folders
+
+    def _mark(self, layer: str, table: str, state: str, folder: str, after: int | None = None) -> None:
+        """Change what counts as the table: one new, empty file.  With ``after``, fail if a marker came since that one."""
+        number = (self._version(layer, table)[0] if after is None else after) + 1
+        taken = [n for n, *_ in self._markers(layer, table) if n >= number]
+        if taken:
+            raise RuntimeError(f"{layer}.{table} was changed by another writer")
         fs, p = self._path(f"{self._home(layer, table)}/_versions/{number:012d}.{state}.{folder}")
         fs.create(p, False).close()
 
@@ -136,22 +154,31 @@ class Lake:
         return f"{self.root}/{valid_name(layer, 'layer')}"
 
     def table_path(self, layer: str, table: str) -> str:
-        """The folder with the table's current files; its own folder if it was never published."""
-        return f"{self._home(layer, table)}/{self._marker(layer, table)[2]}".rstrip("/")
+        """The folder with the table's current files, or a pattern that matches them all if several loads
+        hold them; the table's own folder if it was never published."""
+        folders = self._version(layer, table)[2]
+        return f"{self._home(layer, table)}/{folders[0] if len(folders) == 1 else '{' + ','.join(folders) + '}' if folders else ''}".rstrip("/")
+
+    def _files(self, layer: str, table: str) -> Iterator[int]:
+        """The size of each visible data file of the table, read from the file system's listing."""
+        home = self._home(layer, table)
+        for path in [f"{home}/{folder}" for folder in self._version(layer, table)[2]] or [home]:
+            if self._exists(path):
+                fs, p = self._path(path)
+                found = fs.listFiles(p, True)
+                while found.hasNext():
+                    status = found.next()
+                    if not status.getPath().getName().startswith(("_", ".")):
+                        yield int(status.getLen())
+
+    def file_sizes(self, layer: str, table: str) -> tuple[int, int]:
+        """How many data files hold the table, and their total size in bytes."""
+        sizes = list(self._files(layer, table))
+        return len(sizes), sum(sizes)
 
     def has_files(self, layer: str, table: str) -> bool:
         """True if the table's own folder holds at least one visible data file."""
-        path = self.table_path(layer, table)
-        if self._marker(layer, table)[1] == DROPPED or not self._exists(path):
-            return False
-        fs, p = self._path(path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            status = it.next()
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                return True
-        return False
+        return self._version(layer, table)[1] != DROPPED and any(True for _ in self._files(layer, table))
 
     # --------------------------------------------------------------- catalog
     def ensure_layer(self, layer: str) -> str:
@@ -217,7 +244,12 @@ class Lake:
             df = normalize_types(df)
         layer = self.ensure_layer(layer)
         table = valid_name(table)
-        old = self.table_path(layer, table) if self._marker(layer, table)[2] else None
+        old = self._version(layer, table)[2]
+        return self._replace(df, layer, table, CURRENT, old, None, buckets)
+
+    def _replace(self, df: DataFrame, layer: str, table: str, state: str, old: list[str], after: int | None,
+                 buckets: tuple[int, Sequence[str]] | None = None) -> DataFrame:
+        """Write ``df`` to a new folder that takes the place of the ``old`` ones."""
         folder = f"data-{uuid.uuid4().hex[:12]}"
         target = f"{self._home(layer, table)}/{folder}"
         self._made.add(target)
@@ -226,18 +258,76 @@ class Lake:
                 df.write.mode("errorifexists").parquet(target)
             else:
                 self._write_bucketed(df, layer, target, buckets)
-            self._mark(layer, table, CURRENT, folder)
+            self._mark(layer, table, state, folder, after)
         except Exception:
             if self._exists(target):
                 self._delete_made(target)
             raise
         self._register(layer, table, df.schema, buckets)
-        if old in self._made:
-            self._delete_made(old)
-        elif old is not None:
-            self.replaced.append(old)
+        for path in [f"{self._home(layer, table)}/{name}" for name in old]:
+            if path in self._made:
+                self._delete_made(path)
+            else:
+                self.replaced.append(path)
         return self.read_table(layer, table)
 
+    def loads(self, layer: str, table: str) -> dict[str, str]:
+        """The loads added since the table was last replaced, with their folders, in order."""
+        found: dict[str, str] = {}
+        for _, event, folder in self._markers(layer, table):
+            if event == ADDED:
+                found[folder.split("-")[1]] = f"{self._home(layer, table)}/{folder}"
+            elif event in (CURRENT, DROPPED):
+                found = {}
+        return found
+
+    def append(self, df: DataFrame, layer: str, table: str, load: str) -> bool:
+        """Add the rows of a named load to ``layer.table``; False if that load is there already.
+
+        A load shows all of its rows or none, so a failed run can simply be
+        repeated under the same name.  The first load makes the table and sets its
+        columns; later ones must have the same, in any order.
+        """
+        if not LOAD_PATTERN.match(load):
+            raise ValueError(f"invalid load name {load!r}: use [a-z0-9_]+")
+        layer, table = self.ensure_layer(layer), valid_name(table)
+        if load in self.loads(layer, table):
+            return False
+        if self.has_files(layer, table):
+            schema = self.read_table(layer, table).schema
+            if {(f.name, f.dataType) for f in schema} != {(f.name, f.dataType) for f in df.schema}:
+                raise ValueError(f"{layer}.{table} has other columns than load {load}")
+            df = df.select(*[f"`{name}`" for name in schema.names])
+        folder = f"load-{load}-{uuid.uuid4().hex[:12]}"
+        target = f"{self._home(layer, table)}/{folder}"
+        self._made.add(target)
+        try:
+            df.write.mode("errorifexists").parquet(target)
+            self._mark(layer, table, ADDED, folder)
+        except Exception:
+            if self._exists(target):
+                self._delete_made(target)
+            raise
+        self._register(layer, table, df.schema)
+        return True
+
+    def compact(self, layer: str, table: str, file_bytes: int = 256 << 20) -> bool:
+        """Merge a table's files into ones of about ``file_bytes``; False if they are few enough already.
+
+        Rows and types stay as they are.  The earlier files serve all readers until
+        the new ones are complete.  Neighbouring files are read by one task and
+        written as one, without a shuffle.  A load added meanwhile makes it fail,
+        rather than be lost.
+        """
+        layer, table = self.ensure_layer(layer), valid_name(table)
+        number, _, folders = self._version(layer, table)
+        files, size = self.file_sizes(layer, table)
+        wanted = max(1, -(-size // file_bytes))
+        if files <= wanted:
+            return False
+        self._replace(self.read_table(layer, table).coalesce(wanted), layer, table, MERGED, folders, number)
+        return True
+
     def _write_bucketed(self, df: DataFrame, layer: str, target: str, buckets: tuple[int, Sequence[str]]) -> None:
         """Bucketed files need a catalog write: register the new version's folder
         under a temporary external name, then drop only that name.  Rows are
@@ -346,12 +436,12 @@ class Lake:
         self.unregister(layer, table)
         if not self._exists(self._home(layer, table)):
             return False
-        path, folder = self.table_path(layer, table), self._marker(layer, table)[2]
-        self._mark(layer, table, DROPPED if delete_files else UNLISTED, folder)
-        if delete_files and path in self._made:
+        folders = self._version(layer, table)[2]
+        self._mark(layer, table, DROPPED if delete_files else UNLISTED, (folders or [""])[-1])
+        made = [path for path in (f"{self._home(layer, table)}/{folder}" for folder in folders) if path in self._made]
+        for path in made if delete_files else []:
             self._delete_made(path)
-            return True
-        return False
+        return delete_files and bool(made)
 
     def attach(self) -> list[str]:
         """Register every table found under the root that the catalog lacks.
@@ -364,7 +454,7 @@ class Lake:
         added = []
         for layer in filter(NAME_PATTERN.match, self._children(self.root)):
             for table in filter(NAME_PATTERN.match, self._children(f"{self.root}/{layer}")):
-                if self._marker(layer, table)[1] != CURRENT or not self.has_files(layer, table):
+                if self._version(layer, table)[1] != CURRENT or not self.has_files(layer, table):
                     continue
                 self.ensure_layer(layer)
                 if not self.is_catalogued(layer, table):
@@ -385,10 +475,11 @@ class Lake:
             return self.spark.createDataFrame([], INVENTORY_SCHEMA)
         fs, p = self._path(self.root)
         qualified = fs.makeQualified(p).toString().rstrip("/")
-        versions = [(layer, table, self._marker(layer, table)) for layer in filter(NAME_PATTERN.match, self._children(self.root))
+        versions = [(layer, table, self._version(layer, table)) for layer in filter(NAME_PATTERN.match, self._children(self.root))
                     for table in filter(NAME_PATTERN.match, self._children(f"{self.root}/{layer}"))]
         current = self.spark.createDataFrame(
-            [(layer, table, folder if state != DROPPED else "-") for layer, table, (n, state, folder) in versions if n],
+            [(layer, table, folder) for layer, table, (n, state, folders) in versions if n
+             for folder in (folders if state != DROPPED else ["-"])],
             "layer string, table_name string, folder string")
         files = (self.spark.read.format("binaryFile")
                  .option("recursiveFileLookup", "true")
@@ -406,3 +497,19 @@ class Lake:
             out = out.where(F.col("layer").isin([valid_name(x, "layer") for x in layers]))
         return (out.groupBy("layer", "table_name")
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")))
+
+    def list_landing(self, prefix: str = "") -> DataFrame:
+        """Name and size of every file dropped into the landing area whose name starts with ``prefix``.
+
+        Names compare as exact text.  Empty files and names of any form are
+        listed; a missing area or a prefix without files gives no rows.
+        """
+        rows = []
+        if self._exists(self.landing_root):
+            fs, p = self._path(self.landing_root)
+            found = fs.listStatusIterator(p)
+            while found.hasNext():
+                status = found.next()
+                if status.isFile() and status.getPath().getName().startswith(prefix):
+                    rows.append((status.getPath().getName(), int(status.getLen())))
+        return self.spark.createDataFrame(rows, "file_name string, bytes bigint")
