@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.lake import TableBuild
+from strata.lake import Lake, TableBuild
 from strata.plans.common import open_lake, sources
 from strata.plans.sales import BRONZE_DECLARED, bronze_ingest, sales_refresh, _source_tables
 
@@ -111,6 +111,16 @@ def run_layer_inventory(spark: SparkSession, source_dir: str, lake_root: str | N
     return lake.inventory()
 
 
+def compact_tables(lake: Lake, tables: list[tuple[str, str]]) -> DataFrame:
+    """Merge the small files of each (layer, table); report rows, files before and after, and bytes after."""
+    rows = []
+    for layer, table in tables:
+        before = lake.file_sizes(layer, table)[0]
+        lake.compact(layer, table)
+        rows.append((table, lake.table(layer, table).count(), before, *lake.file_sizes(layer, table)))
+    return lake.spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint, bytes_after bigint")
+
+
 # Reference SQL (DuckDB dialect) over the source tables, used by the tests.
 PUBLISH_TABLE_SQL = """
 SELECT order_id, customer_id, order_date, status FROM shop_orders WHERE status = 'pendente'

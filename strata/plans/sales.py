@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from strata.functions.types import coerce_date_columns
 from strata.lake import Lake
 from strata.operators import sales as S
+from strata.operators.sketches import buyers_by_day, buyers_in_both
 from strata.plans.common import open_lake, sources
 
 # Declared bronze column types per table (Spark DDL).
@@ -174,6 +175,12 @@ def run_gold_top_customers(spark: SparkSession, source_dir: str, lake_root: str
     return out.orderBy(F.desc_nulls_last("receita"), F.asc_nulls_last("customer_name"))
 
 
+def run_buyers_across_months(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish a sketch of each day's buyers, and estimate from these who bought in both of any two months."""
+    lake = open_lake(spark, lake_root)
+    return buyers_in_both(lake.publish(buyers_by_day(_silver_from_sources(spark, source_dir)), "gold", "buyers_by_day"))
+
+
 def run_project_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of completed orders with their day, price paid and line total."""
     items, orders = sources(spark, source_dir, "order_items", "shop_orders")
