@@ -12,19 +12,20 @@ run side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import configure
 
 WINDOW, SIDE_BY_SIDE = 256, 2048
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters alone: numerals such as a half or a Roman eight are none.
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 

@@ -294,10 +294,10 @@ def loose_spans(text: str, strict: list[tuple[int, int, str]], model: SpanModel)
         while first < len(fixed) and fixed[first][1] <= a:
             first += 1
         near = []
-        for s, e in fixed[first:]:
-            if s >= b:
-                break
-            near.append((s - a, e - a))
+        at = first
+        while at < len(fixed) and fixed[at][0] < b:
+            near.append((fixed[at][0] - a, fixed[at][1] - a))
+            at += 1
         if start < done or any(s <= start - a and end - a <= e for s, e in near):
             continue
         for s, e, kind in model.best(text[a:b], near):

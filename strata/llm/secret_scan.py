@@ -35,11 +35,11 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![\x01A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+(?!\x01)"
 #: Parts of a candidate that may be a key behind a name or a path: between equals signs (padding stays with
 #: the part before it), between slashes too, and runs of letters and digits alone.
-PARTS = [r"[A-Za-z0-9+/_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?", r"[A-Za-z0-9+_-]{20,}(?:=++(?![A-Za-z0-9+/_-]))?",
-         r"[A-Za-z0-9]{20,}"]
+PARTS = [rf"(?<![\x01{own}])[{own}]{{20,}}+(?:=++(?![\x01A-Za-z0-9+/_-]))?(?!\x01)"
+         for own in ("A-Za-z0-9+/_-", "A-Za-z0-9+_-", "A-Za-z0-9")]
 #: Letters from common to rare in European languages, so that words keep to one end of an alphabet.
 LETTERS = "etaoinsrhlducmpgbfvkwyzjxq"
 #: Encodings from the narrowest alphabet to the widest; the first that holds all characters is inferred.
@@ -48,7 +48,10 @@ ALPHABETS = {"digits": "0123456789", "hex": "0123456789abcdef", "HEX": "01234567
              "lower": LETTERS, "upper": LETTERS.upper(), "base32": LETTERS.upper() + "234567",
              "base36": LETTERS + "0123456789", "letters": LETTERS + LETTERS.upper(),
              "base62": LETTERS + "0123456789" + LETTERS.upper(),
-             "base64": LETTERS + "0123456789+/_=-" + LETTERS.upper()}
+             "base64": LETTERS + "0123456789+/" + LETTERS.upper(), "base64url": LETTERS + "0123456789_" + LETTERS.upper() + "-",
+             "mixed": LETTERS + "0123456789+/_=-" + LETTERS.upper()}
+#: Stands for known secrets while the rest of a text is searched; no string may touch it.
+MASK = "\x01"
 SPAN = "array<struct<start:int,end:int>>"
 
 
@@ -79,6 +82,19 @@ def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int =
             .withColumn(name, F.expr(spans)).drop("_found", "_gap", "_own", "_counted"))
 
 
+def with_mask(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the text with a mask of equal length in place of every known secret."""
+    rows = rows.withColumn(name, F.col(text))
+    for pattern, group, least in FORMS.values():
+        regex = F.lit(pattern)
+        pieces = F.arrays_zip(F.split(name, pattern).alias("gap"), F.regexp_extract_all(name, regex, F.lit(0)).alias("own"),
+                              F.regexp_extract_all(name, regex, F.lit(group)).alias("counted"))
+        masked = F.transform(pieces, lambda x: F.concat(x["gap"], F.coalesce(F.when(
+            F.char_length(x["counted"]) >= least, F.repeat(F.lit(MASK), F.char_length(x["own"]))).otherwise(x["own"]), F.lit(""))))
+        rows = rows.withColumn(name, F.when(F.regexp_like(name, regex), F.array_join(masked, "")).otherwise(F.col(name)))
+    return rows
+
+
 def with_candidates(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add an array of the spans to judge, each once: all candidates and their parts, by start and end."""
     rows = with_spans(rows, text, name, CANDIDATE)
@@ -112,12 +128,14 @@ def _tail(z: str) -> str:
 def with_randomness(rows: DataFrame, text: str, spans: str) -> DataFrame:
     """Judge the given spans of each text: start, end, encoding, length band and the tests' p-value."""
     encoding = "CASE " + " ".join(f"WHEN s.token RLIKE '^[{chars}]+$' THEN '{kind}'" for kind, chars in ALPHABETS.items()
-                                  if kind != "base64") + " ELSE 'base64' END"
+                                  if kind != "mixed") + " ELSE 'mixed' END"
     alphabet = "CASE s.encoding " + " ".join(f"WHEN '{k}' THEN '{a}'" for k, a in ALPHABETS.items()) + " END"
     steps = [
-        # The strings themselves, with their inferred encoding.
+        # The strings themselves, without padding, and their inferred encoding.
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, "
         f"'token', substring({text}, s.start + 1, s.end - s.start)))",
+        f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, "
+        "'token', CASE WHEN s.token RLIKE '[^=].*[^=]' THEN rtrim('=', s.token) ELSE s.token END))",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'token', s.token, 'encoding', {encoding}))",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'token', s.token, 'encoding', s.encoding, "
         f"'alphabet', {alphabet}))",
@@ -158,7 +176,7 @@ def randomness_limits(docs: DataFrame, text: str = "text", false_share: float =
     # The outer form keeps Spark from matching every text twice, to filter and to explode.
     tokens = docs.select(F.explode_outer(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("token"))
     tested = with_randomness(with_candidates(tokens.where("token IS NOT NULL"), "token", "spans"), "token", "spans")
-    strings = tested.select(F.explode("spans").alias("s")).select(
+    strings = tested.select(F.explode_outer("spans").alias("s")).where("s IS NOT NULL").select(
         "s.encoding", "s.band", F.ceil(F.log10(F.greatest("s.p", F.lit(1e-30))) * 10).alias("bin"))
     counted = strings.groupBy("encoding", "band", "bin").agg(F.count("*").alias("n"))
     ranked = counted.selectExpr("*", "sum(n) OVER (PARTITION BY encoding, band ORDER BY bin) AS up_to",
@@ -184,18 +202,17 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
     rows = docs.select(F.struct(*kept).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     for kind, (pattern, group, least) in FORMS.items():
         rows = with_spans(rows, "_text", kind, pattern, group, least)
-    rows = with_randomness(with_candidates(rows, "_text", "_candidates"), "_text", "_candidates")
-    known = F.concat(*FORMS)
+    # Strings are only sought outside the known secrets, so none has to be held against all of these.
+    rows = with_candidates(with_mask(rows, "_text", "_masked"), "_masked", "_candidates")
+    rows = with_randomness(rows, "_text", "_candidates")
 
     def is_random(s: Column) -> Column:
         bar = limit
         for (encoding, band), p in limits.items():
             bar = F.when((s["encoding"] == encoding) & (s["band"] == band), p).otherwise(bar)
-        return (s["p"] > bar) & (s["p"] >= least_p) & ~F.exists(
-            "_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        return (s["p"] > bar) & (s["p"] >= least_p)
 
-    rows = (rows.withColumn("_known", known).withColumn("_passed", F.filter("_candidates", is_random))
-            .withColumn("random", outermost("_passed")))
+    rows = rows.withColumn("_passed", F.filter("_candidates", is_random)).withColumn("random", outermost("_passed"))
     order = {kind: i for i, kind in enumerate([*FORMS, "random"])}
 
     def labelled(kind: str, i: int) -> Column:
@@ -209,8 +226,9 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
 
 def redact(text: str, spans: str, mark: str = "[SECRET]") -> Column:
     """The text with each span, or overlapping row of spans, replaced by ``mark``."""
-    return F.expr(f"""aggregate({spans}, named_struct('at', 0, 'text', ''), (a, s) -> named_struct(
+    # The parts to keep are listed first and joined once.
+    return F.expr(f"""array_join(transform(aggregate({spans}, named_struct('at', 0, 'kept', CAST(array() AS {SPAN})), (a, s) -> named_struct(
         'at', greatest(a.at, s.end),
-        'text', CASE WHEN s.start < a.at THEN a.text ELSE concat(
-            a.text, substring({text}, a.at + 1, s.start - a.at), {_literal(mark)}) END),
-        a -> concat(a.text, substring({text}, a.at + 1)))""")
+        'kept', CASE WHEN s.start < a.at THEN a.kept ELSE array_append(a.kept, named_struct('start', a.at, 'end', s.start)) END),
+        a -> array_append(a.kept, named_struct('start', a.at, 'end', length({text})))),
+        k -> substring({text}, k.start + 1, k.end - k.start)), {_literal(mark)})""")

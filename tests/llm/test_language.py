@@ -57,11 +57,11 @@ def test_windows_side_by_side_pool_like_single_texts(network):
 
 
 def test_odd_rows_keep_their_row(spark, network):
-    rows = [(1, None), (2, ""), (3, "123 !?"), (None, TEXTS["de"]), (4, TEXTS["es"]), (4, TEXTS["es"]),
+    rows = [(1, None), (2, ""), (3, "123 !?"), (6, "½ ² 123"), (7, "Ⅷ"), (None, TEXTS["de"]), (4, TEXTS["es"]), (4, TEXTS["es"]),
             (5, TEXTS["en"] * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("old"))
     got = [(r.doc_id, r.lang_pred, r.score) for r in L.identify(spark, docs, network).collect()]
-    assert [(i, lang) for i, lang, _ in got] == [(1, "und"), (2, "und"), (3, "und"), (None, "de"), (4, "es"),
+    assert [(i, lang) for i, lang, _ in got] == [(1, "und"), (2, "und"), (3, "und"), (6, "und"), (7, "und"), (None, "de"), (4, "es"),
                                                  (4, "es"), (5, "en")]
     assert all(0 <= s <= 1 for _, _, s in got)
     assert L.identify(spark, docs.limit(0), network).count() == 0
