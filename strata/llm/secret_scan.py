@@ -55,6 +55,18 @@ MASK = "\x01"
 SPAN = "array<struct<start:int,end:int>>"
 
 
+#: An aggregate's state collects spans in parts, as appending to one long array would copy it every time.
+COLLECT = f"'part', CAST(array() AS {SPAN}), 'done', CAST(array() AS array<{SPAN}>)"
+COLLECTED = "flatten(array_append(a.done, a.part))"
+
+
+def _collect(wanted: str, start: str, end: str) -> str:
+    """The two fields of COLLECT in the next state ``a``, with one more span if it is wanted."""
+    span = f"named_struct('start', {start}, 'end', {end})"
+    return (f"'part', CASE WHEN NOT ({wanted}) THEN a.part WHEN size(a.part) = 128 THEN array({span}) ELSE array_append(a.part, {span}) END, "
+            f"'done', CASE WHEN ({wanted}) AND size(a.part) = 128 THEN array_append(a.done, a.part) ELSE a.done END")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -70,12 +82,11 @@ def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int =
     def lengths(strings: Column) -> Column:
         return F.when(F.size("_found") > 0, F.transform(strings, F.char_length)).otherwise(none)
 
-    spans = f"""aggregate(arrays_zip(_gap, _own, _counted), named_struct('at', 0, 'spans', CAST(array() AS {SPAN})),
-        (a, x) -> named_struct(
-            'at', a.at + x._gap + coalesce(x._own, 0),
-            'spans', CASE WHEN x._counted >= {least} THEN array_append(
-                a.spans, named_struct('start', a.at + x._gap, 'end', a.at + x._gap + x._own)) ELSE a.spans END),
-        a -> a.spans)"""
+    counts = f"coalesce(x._counted >= {least}, false)"
+    spans = f"""aggregate(arrays_zip(_gap, _own, _counted), named_struct('at', 0, {COLLECT}),
+        (a, x) -> named_struct('at', a.at + x._gap + coalesce(x._own, 0),
+                               {_collect(counts, "a.at + x._gap", "a.at + x._gap + x._own")}),
+        a -> {COLLECTED})"""
     return (rows.withColumn("_found", F.regexp_extract_all(text, regex, F.lit(0)))
             .withColumns({"_gap": lengths(F.split(text, pattern)), "_own": lengths(F.col("_found")),
                           "_counted": lengths(F.regexp_extract_all(text, regex, F.lit(group)))})
@@ -112,10 +123,9 @@ def outermost(spans: str) -> Column:
     """The spans that lie in no other; of any two spans, one holds the other or they are apart."""
     return F.expr(f"""aggregate(
         array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
-        named_struct('at', 0, 'spans', CAST(array() AS {SPAN})),
-        (a, s) -> CASE WHEN s.start < a.at THEN a ELSE named_struct('at', s.end, 'spans', array_append(
-            a.spans, named_struct('start', s.start, 'end', s.end))) END,
-        a -> a.spans)""")
+        named_struct('at', 0, {COLLECT}),
+        (a, s) -> named_struct('at', greatest(a.at, s.end), {_collect("s.start >= a.at", "s.start", "s.end")}),
+        a -> {COLLECTED})""")
 
 
 def _tail(z: str) -> str:
@@ -171,10 +181,11 @@ def randomness_limits(docs: DataFrame, text: str = "text", false_share: float =
 
     The Benjamini-Hochberg procedure on p-values in bins of a tenth of their
     logarithm: of the strings set aside as language, an expected share of
-    ``false_share`` at most is random.  Only the limits reach the driver.
+    ``false_share`` at most is random.  Known secrets take no part.  Only the limits reach the driver.
     """
     # The outer form keeps Spark from matching every text twice, to filter and to explode.
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("token"))
+    masked = with_mask(docs.select(F.col(text).alias("_text")), "_text", "_masked")
+    tokens = masked.select(F.explode_outer(F.regexp_extract_all("_masked", F.lit(CANDIDATE), F.lit(0))).alias("token"))
     tested = with_randomness(with_candidates(tokens.where("token IS NOT NULL"), "token", "spans"), "token", "spans")
     strings = tested.select(F.explode_outer("spans").alias("s")).where("s IS NOT NULL").select(
         "s.encoding", "s.band", F.ceil(F.log10(F.greatest("s.p", F.lit(1e-30))) * 10).alias("bin"))
@@ -227,8 +238,7 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
 def redact(text: str, spans: str, mark: str = "[SECRET]") -> Column:
     """The text with each span, or overlapping row of spans, replaced by ``mark``."""
     # The parts to keep are listed first and joined once.
-    return F.expr(f"""array_join(transform(aggregate({spans}, named_struct('at', 0, 'kept', CAST(array() AS {SPAN})), (a, s) -> named_struct(
-        'at', greatest(a.at, s.end),
-        'kept', CASE WHEN s.start < a.at THEN a.kept ELSE array_append(a.kept, named_struct('start', a.at, 'end', s.start)) END),
-        a -> array_append(a.kept, named_struct('start', a.at, 'end', length({text})))),
+    return F.expr(f"""array_join(transform(aggregate({spans}, named_struct('at', 0, {COLLECT}), (a, s) -> named_struct(
+        'at', greatest(a.at, s.end), {_collect("s.start >= a.at", "a.at", "s.start")}),
+        a -> array_append({COLLECTED}, named_struct('start', a.at, 'end', length({text})))),
         k -> substring({text}, k.start + 1, k.end - k.start)), {_literal(mark)})""")
