@@ -97,15 +97,17 @@ def read_vocabularies(folder: str | None = None) -> tuple[bytes, bytes]:
 
 
 def tokenize(text: str | None, v: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides' token ids; none if the text is null or empty or a side does not give back its bytes."""
+    """Both sides' token ids; none if the text is null or empty or the second side does not give back its bytes.
+
+    The first side always does: its vocabulary holds every single byte.
+    """
     none = np.empty(0, np.int64), np.empty(0, np.int64)
     if not text:
         return none
-    whole = (" " + text).encode()
-    a, b = v.a.encode_ordinary(" " + text), v.b.encode(text)
-    if v.a.decode_bytes(a) != whole or b"".join(map(v.b_bytes.__getitem__, b)) != whole:
+    b = v.b.encode(text)
+    if b"".join(map(v.b_bytes.__getitem__, b)) != (" " + text).encode():
         return none
-    return np.array(a, np.int64), np.array(b, np.int64)
+    return v.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(b, np.int64)
 
 
 def tokens_of(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
@@ -155,10 +157,11 @@ def align_texts(texts: list[str | None], v: Vocabularies) -> list[tuple]:
     text, doc = _groups_text(a, b, links["end_a"].to_numpy(), v)
     cuts = np.searchsorted(doc, np.arange(len(texts) + 1))
     n_links, n_overlaps = (np.bincount(x["doc"], minlength=len(texts)) for x in (links, pairs))
-    keys = np.searchsorted(v.pairs, links["token_a"].to_numpy() * len(v.b_bytes) + links["token_b"].to_numpy())
-    kinds, times = np.unique(links["doc"].to_numpy() * v.pairs.size + keys, return_counts=True)
-    bounds = np.searchsorted(kinds, np.arange(len(texts) + 1) * v.pairs.size)
-    kinds %= v.pairs.size
+    # One number for each document and pair; only distinct ones are looked up.
+    room, width = len(v.a_bytes) * len(v.b_bytes), len(v.b_bytes)
+    kinds, times = np.unique((links["doc"] * room + links["token_a"] * width + links["token_b"]).to_numpy(), return_counts=True)
+    bounds = np.searchsorted(kinds, np.arange(len(texts) + 1) * room)
+    kinds = np.searchsorted(v.pairs, kinds % room)
     out = []
     for i, (x, y) in enumerate(ids):
         groups = "".join(text[cuts[i]:cuts[i + 1]])[:-1]

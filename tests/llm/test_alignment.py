@@ -49,11 +49,15 @@ def expected(texts, encode):
             spans.append(out)
         a, b = spans
         ends = sorted({e for *_, e in a} & {e for *_, e in b})
-        links = [(i, {e: j for j, _, e in b}[e]) for i, _, e in a if e in ends]
-        groups, low = [], 0
+        at_end = {e: j for j, _, e in b}
+        links = [(i, at_end[e]) for i, _, e in a if e in at_end]
+        groups, rest = [], [list(reversed(side)) for side in spans]
         for end in ends:
-            groups.append("|".join(",".join(str(i) for i, s, e in side if low <= s and e <= end) for side in spans))
-            low = end
+            group = [[], []]
+            for ids, side in zip(group, rest):
+                while side and side[-1][2] <= end:
+                    ids.append(str(side.pop()[0]))
+            groups.append("|".join(map(",".join, group)))
         crossing = sum(s < e2 and s2 < e for _, s, e in a for _, s2, e2 in b) if len(a) < 100 else None
         found.append((len(a), len(b), len(ends), links, hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "", crossing))
     counts = Counter(pair for f in found for pair in f[3])
