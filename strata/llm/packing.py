@@ -2,9 +2,11 @@
 
 Documents become pieces of at most ``capacity`` tokens.  Only the histogram of
 piece lengths, at most ``capacity`` numbers, decides how sequences are filled.
-A greedy cover chooses among all possible fillings: lengths that are still badly
-covered gain weight, a knapsack over the capacity prices the next fillings, and
-each is used until one of its lengths runs out.  The result is rounded to whole sequences, and the few pieces left are packed by best fit.
+Choosing among all possible fillings is a linear program, the configuration program.
+Multiplicative weights solve it: lengths that are still badly covered weigh more, a
+knapsack over the capacity finds the best fillings at these weights, and each is used
+a little before the weights change.  The solution is rounded to whole sequences, and
+the pieces left are packed by best fit.
 
 The plan then holds a few thousand fillings and how often each is used.  Pieces
 are numbered within their length, without gathering a length in one task, and
@@ -107,32 +109,39 @@ def knapsack(prices: np.ndarray, capacity: int) -> np.ndarray:
     return last
 
 
-def fractional_fillings(counts: np.ndarray, capacity: int, passes: int, rate: float) -> list[tuple[np.ndarray, float]]:
-    """Fillings, and how often to use each, that together cover almost all counts and none twice.
+def fractional_fillings(counts: np.ndarray, capacity: int, passes: int = 300, rate: float = 0.5,
+                        step: float = 0.1) -> list[tuple[np.ndarray, float]]:
+    """Solve the configuration program: fillings, and how often to use each, for all counts at the least total use.
 
-    A length's price is the room it takes times a weight that grows
-    exponentially with the share of its pieces still lacking a place.  Each pass
-    prices all fillings with one knapsack table, then uses, for every length
-    that lacks places, the best filling that holds it, as often as it fits.
+    Multiplicative weights.  Each length has a price: the room it takes, times a
+    weight that decays exponentially with the share of its pieces placed so far.
+    In every pass one knapsack table gives, for each length, the best filling at
+    these prices that holds it.  These fillings are used a little, placing at
+    most a share ``step`` of any length, before all weights are set anew.  The
+    solution is the sum of these small steps, so no single pass decides it.  No
+    length is covered more than once; pieces still open after the last pass are
+    left to the rounding.
     """
     chosen: dict[tuple, float] = {}
     lacks = counts.astype(float)
     for _ in range(passes):
-        open_ = lacks > 1e-3 * counts
-        if not open_.any():
+        open_ = np.flatnonzero(lacks > 1e-3 * counts)
+        if not open_.size:
             break
         prices = np.zeros(capacity + 1)
-        prices[open_] = np.flatnonzero(open_) * np.exp(rate * lacks[open_] / counts[open_])
+        prices[open_] = open_ * np.exp(rate * lacks[open_] / counts[open_])
         last = knapsack(prices, capacity).tolist()
-        for length in np.flatnonzero(open_)[::-1].tolist():
+        allowed = np.minimum(lacks, step * counts)
+        for length in open_[::-1].tolist():
             filling, room = {length: 1}, capacity - length
             while room:
                 if last[room]:
                     filling[last[room]] = filling.get(last[room], 0) + 1
                 room -= last[room] or 1
-            times = min(lacks[x] / n for x, n in filling.items())
+            times = min(allowed[x] / n for x, n in filling.items())
             if times > 0:
                 for x, n in filling.items():
+                    allowed[x] = max(0.0, allowed[x] - n * times)
                     lacks[x] = max(0.0, lacks[x] - n * times)
                 key = tuple(sorted(filling.items()))
                 chosen[key] = chosen.get(key, 0.0) + times
@@ -193,10 +202,10 @@ class Plan:
         return self.sequence[at] + turn, self.offset[at] + slot * length
 
 
-def plan_packing(counts: np.ndarray, capacity: int, passes: int = 40, rate: float = 0.5) -> Plan:
+def plan_packing(counts: np.ndarray, capacity: int) -> Plan:
     """Choose the fillings for a histogram of piece lengths (``counts[length]``)."""
     left, uses = counts.astype(np.int64), []
-    for filling, times in sorted(fractional_fillings(left, capacity, passes, rate), key=lambda x: -x[1]):
+    for filling, times in sorted(fractional_fillings(left, capacity), key=lambda x: -x[1]):
         inside = filling > 0
         # Rounded up where the pieces allow it, so that little is left for the end.
         n = min(math.ceil(times), int((left[inside] // filling[inside]).min()))

@@ -76,3 +76,22 @@ def test_few_more_sequences_than_the_tokens_need(scale):
     counts = np.bincount(lengths, minlength=1025) * scale
     need = -(-int(counts @ np.arange(1025)) // 1024)
     assert P.plan_packing(counts, 1024).sequences <= 1.003 * need
+
+
+#: Histograms of few lengths, the capacity, and the least total use of fillings, worked out by hand.
+SMALL = [({6: 30, 5: 40, 3: 7}, 10, 50),    # a 6 leaves room for a 3 only, two 5s share
+         ({4: 90, 3: 60}, 10, 60),          # 4+3+3 takes all 3s, the other 4s go in pairs
+         ({7: 20, 3: 20}, 10, 20),          # every pair is full
+         ({4: 5}, 10, 2.5)]                 # half a filling is allowed
+
+
+@pytest.mark.parametrize("histogram, capacity, least", SMALL)
+def test_fractional_solution_is_near_the_optimum(histogram, capacity, least):
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        counts[length] = n
+    fillings = P.fractional_fillings(counts, capacity)
+    covered = sum(filling * times for filling, times in fillings)
+    assert (np.abs(covered - counts) <= 2e-3 * counts).all()
+    assert all(filling @ np.arange(capacity + 1) <= capacity for filling, _ in fillings)
+    assert 0.995 * least <= sum(times for _, times in fillings) <= 1.02 * least
