@@ -58,6 +58,7 @@ SPAN = "array<struct<start:int,end:int>>"
 #: An aggregate's state collects spans in parts, as appending to one long array would copy it every time.
 COLLECT = f"'part', CAST(array() AS {SPAN}), 'done', CAST(array() AS array<{SPAN}>)"
 COLLECTED = "flatten(array_append(a.done, a.part))"
+WITH_TOKEN = "(s, t) -> named_struct('start', s.start, 'end', s.end, 'token', t)"
 
 
 def _collect(wanted: str, start: str, end: str) -> str:
@@ -71,9 +72,13 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int = 0, least: int = 1) -> DataFrame:
+def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int = 0, least: int = 1,
+               tokens: bool = False) -> DataFrame:
     """Add an array of the (start, end) of all matches whose group has at least ``least`` characters.
 
+    With ``tokens``, each span also carries its string, and no match may be too short:
+    to cut strings out of a text by position would walk the text once for each.
+
     The text between the matches, split by the same pattern, gives their
     positions.  It is only taken where something matches.
     """
@@ -90,7 +95,8 @@ def with_spans(rows: DataFrame, text: str, name: str, pattern: str, group: int =
     return (rows.withColumn("_found", F.regexp_extract_all(text, regex, F.lit(0)))
             .withColumns({"_gap": lengths(F.split(text, pattern)), "_own": lengths(F.col("_found")),
                           "_counted": lengths(F.regexp_extract_all(text, regex, F.lit(group)))})
-            .withColumn(name, F.expr(spans)).drop("_found", "_gap", "_own", "_counted"))
+            .withColumn(name, F.expr(f"zip_with({spans}, _found, {WITH_TOKEN})" if tokens else spans))
+            .drop("_found", "_gap", "_own", "_counted"))
 
 
 def with_mask(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -107,13 +113,13 @@ def with_mask(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def with_candidates(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add an array of the spans to judge, each once: all candidates and their parts, by start and end."""
-    rows = with_spans(rows, text, name, CANDIDATE)
+    """Add an array of the spans to judge with their strings, each once: all candidates and their parts, by start and end."""
+    rows = with_spans(rows, text, name, CANDIDATE, tokens=True)
     # Parts lie within candidates, so most texts need no further search.
     rows = rows.withColumn("_joined", F.when(F.size(name) > 0, F.col(text)).otherwise(""))
     parts = [f"_part{i}" for i in range(len(PARTS))]
     for part, pattern in zip(parts, PARTS):
-        rows = with_spans(rows, "_joined", part, pattern)
+        rows = with_spans(rows, "_joined", part, pattern, tokens=True)
     return (rows.withColumn("_spans", F.sort_array(F.concat(name, *parts)))
             .withColumn(name, F.expr("filter(_spans, (s, i) -> NOT s <=> get(_spans, i - 1))"))
             .drop("_joined", "_spans", *parts))
@@ -135,15 +141,13 @@ def _tail(z: str) -> str:
             f"(1.781477937 + {t} * (-1.821255978 + {t} * 1.330274429)))))")
 
 
-def with_randomness(rows: DataFrame, text: str, spans: str) -> DataFrame:
-    """Judge the given spans of each text: start, end, encoding, length band and the tests' p-value."""
+def with_randomness(rows: DataFrame, spans: str) -> DataFrame:
+    """Judge the given spans by their strings: start, end, encoding, length band and the tests' p-value."""
     encoding = "CASE " + " ".join(f"WHEN s.token RLIKE '^[{chars}]+$' THEN '{kind}'" for kind, chars in ALPHABETS.items()
                                   if kind != "mixed") + " ELSE 'mixed' END"
     alphabet = "CASE s.encoding " + " ".join(f"WHEN '{k}' THEN '{a}'" for k, a in ALPHABETS.items()) + " END"
     steps = [
-        # The strings themselves, without padding, and their inferred encoding.
-        f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, "
-        f"'token', substring({text}, s.start + 1, s.end - s.start)))",
+        # The strings without padding, and their inferred encoding.
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, "
         "'token', CASE WHEN s.token RLIKE '[^=].*[^=]' THEN rtrim('=', s.token) ELSE s.token END))",
         f"transform({spans}, s -> named_struct('start', s.start, 'end', s.end, 'token', s.token, 'encoding', {encoding}))",
@@ -186,7 +190,7 @@ def randomness_limits(docs: DataFrame, text: str = "text", false_share: float =
     # The outer form keeps Spark from matching every text twice, to filter and to explode.
     masked = with_mask(docs.select(F.col(text).alias("_text")), "_text", "_masked")
     tokens = masked.select(F.explode_outer(F.regexp_extract_all("_masked", F.lit(CANDIDATE), F.lit(0))).alias("token"))
-    tested = with_randomness(with_candidates(tokens.where("token IS NOT NULL"), "token", "spans"), "token", "spans")
+    tested = with_randomness(with_candidates(tokens.where("token IS NOT NULL"), "token", "spans"), "spans")
     strings = tested.select(F.explode_outer("spans").alias("s")).where("s IS NOT NULL").select(
         "s.encoding", "s.band", F.ceil(F.log10(F.greatest("s.p", F.lit(1e-30))) * 10).alias("bin"))
     counted = strings.groupBy("encoding", "band", "bin").agg(F.count("*").alias("n"))
@@ -215,7 +219,7 @@ def find_secrets(docs: DataFrame, text: str = "text", least_p: float = 0.05) ->
         rows = with_spans(rows, "_text", kind, pattern, group, least)
     # Strings are only sought outside the known secrets, so none has to be held against all of these.
     rows = with_candidates(with_mask(rows, "_text", "_masked"), "_masked", "_candidates")
-    rows = with_randomness(rows, "_text", "_candidates")
+    rows = with_randomness(rows, "_candidates")
 
     def is_random(s: Column) -> Column:
         bar = limit
