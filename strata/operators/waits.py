@@ -1,4 +1,4 @@
-"""Why pending orders wait: for stock, or although the shelf holds enough."""
+"""How long orders stay pending, and whether for lack of stock or although the shelf holds enough."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.allocation import PENDING
 from strata.operators.intervals import hours, overlap_join
+from strata.operators.running import running_sum
 
 
 def wait_causes(items: DataFrame, products: DataFrame, history: DataFrame, counts: DataFrame,
@@ -37,3 +38,15 @@ def wait_causes(items: DataFrame, products: DataFrame, history: DataFrame, count
     return lines.join(causes, "order_item_id", "left").select(
         "order_item_id", "order_id", "product_id", "quantity", "hours_waited",
         F.coalesce("short", F.lit(0.0)).alias("hours_short"), F.coalesce("in_stock", F.lit(0.0)).alias("hours_in_stock"))
+
+
+def pending_waits(history: DataFrame) -> DataFrame:
+    """The waits in the orders' versions: each longest run of successive pending ones, from ``waiting_since`` to ``resolved_at``.
+
+    An open wait has a null end.  The versions of other statuses ahead of a pending
+    one tell its run, so an order with very many versions is spread over tasks.
+    """
+    other = F.when(F.col("status") == PENDING, 0).otherwise(1)
+    return (running_sum(history, ["order_id"], ["version"], other, "run").where(F.col("status") == PENDING)
+            .groupBy("order_id", "run").agg(F.min_by("valid_from", "version").alias("waiting_since"),
+                                            F.max_by("valid_to", "version").alias("resolved_at")).drop("run"))

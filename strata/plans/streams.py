@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.common import open_lake, sources
+from strata.streaming import alerts as A
 from strata.streaming import jobs as J
 from strata.streaming.sources import run_until_caught_up, stream_table
 
@@ -59,3 +60,21 @@ def run_stream_changes_per_hour(spark: SparkSession, source_dir: str, lake_root:
     ckpt = f"{lake.root}/_checkpoints/changes_per_hour"
     _twice(lambda: J.start_changes_per_hour(lake, stream_table(spark, source_dir, "order_changes"), ckpt))
     return lake.table("gold", "order_changes_per_hour")
+
+
+def run_stream_early_cancellations(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Find orders cancelled within three days of being placed while orders and changes stream in."""
+    lake = open_lake(spark, lake_root)
+    ckpt = f"{lake.root}/_checkpoints/early_cancellations"
+    _twice(lambda: A.start_early_cancellations(lake, stream_table(spark, source_dir, "shop_orders"),
+                                               stream_table(spark, source_dir, "order_changes"), ckpt))
+    return A.early_cancellations(lake)
+
+
+def run_stream_overdue_orders(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Raise one alert for every order that stays pending for seven days while its changes stream in."""
+    lake = open_lake(spark, lake_root)
+    (snapshot,) = sources(spark, source_dir, "shop_orders")
+    ckpt = f"{lake.root}/_checkpoints/overdue_orders"
+    _twice(lambda: A.start_overdue_orders(lake, stream_table(spark, source_dir, "order_changes"), snapshot, ckpt))
+    return lake.table("gold", "overdue_orders")

@@ -29,7 +29,7 @@ from strata.sources import landing as L
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _writer(df: DataFrame, checkpoint: str, once: bool):
+def stream_writer(df: DataFrame, checkpoint: str, once: bool):
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if once else w
@@ -40,7 +40,7 @@ def start_landing_ingest(files: DataFrame, sink_path: str, checkpoint: str, once
     """Parse arriving landing files; append one row per file (records included)
     to a Parquet folder through Spark's exactly-once file sink."""
     parsed = L.parse_landing_files(files)
-    return (_writer(parsed, checkpoint, once).format("parquet").option("path", sink_path)
+    return (stream_writer(parsed, checkpoint, once).format("parquet").option("path", sink_path)
             .outputMode("append").start())
 
 
@@ -72,7 +72,7 @@ def start_orders_merge(lake: Lake, changes: DataFrame, snapshot: DataFrame, chec
         latest = lake.publish(latest, "silver", "order_changes_latest")
         lake.publish(C.current_orders(snapshot, latest), "silver", "orders")
 
-    return _writer(changes, checkpoint, once).foreachBatch(merge).start()
+    return stream_writer(changes, checkpoint, once).foreachBatch(merge).start()
 
 
 # ---------------------------------------------------------------- kept gold
@@ -90,7 +90,7 @@ def start_stock_by_category(lake: Lake, stock: DataFrame, products: DataFrame, c
            .agg(F.sum("estoque_atual").cast("bigint").alias("unidades_em_estoque"),
                 F.sum(money("valor_em_estoque")).alias("_valor")))
     out = agg.select("categoria", "unidades_em_estoque", F.col("_valor").cast("double").alias("valor_total"))
-    return (_writer(out, checkpoint, once).outputMode("complete")
+    return (stream_writer(out, checkpoint, once).outputMode("complete")
             .foreachBatch(_publish_complete(lake, "gold", "estoque_por_categoria")).start())
 
 
@@ -115,7 +115,7 @@ def start_sales_by_day(lake: Lake, items: DataFrame, orders: DataFrame, products
     agg = (revenue.unionByName(firsts).groupBy("order_date")
            .agg(F.sum("new_order").cast("bigint").alias("num_pedidos"),
                 F.sum("amount").cast("double").alias("receita")))
-    return (_writer(agg, checkpoint, once).outputMode("complete")
+    return (stream_writer(agg, checkpoint, once).outputMode("complete")
             .foreachBatch(_publish_complete(lake, "gold", "sales_by_day")).start())
 
 
@@ -132,7 +132,7 @@ def start_changes_per_hour(lake: Lake, changes: DataFrame, checkpoint: str, once
         "window_start", "op", F.lit(0).alias("c"), F.lit(1).alias("o"))
     agg = (per_change.unionByName(per_order).groupBy("window_start", "op")
            .agg(F.sum("c").cast("bigint").alias("changes"), F.sum("o").cast("bigint").alias("orders")))
-    return (_writer(agg, checkpoint, once).outputMode("complete")
+    return (stream_writer(agg, checkpoint, once).outputMode("complete")
             .foreachBatch(_publish_complete(lake, "gold", "order_changes_per_hour")).start())
 
 
