@@ -128,18 +128,38 @@ def with_sets(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, shin
     return rows.select("doc_id", "text_hash", "s.*")
 
 
-def verified_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str,
-                   shingle: int, percent: int) -> DataFrame:
+class ClassSets:
+    """The whole shingle sets of classes, taken from the texts when they are first asked for and kept.
+
+    Few classes are new to later comparisons.  Which ones is written down first, so
+    that Spark knows its size and moves the texts only if the list is a large one.
+    """
+
+    def __init__(self, spark: SparkSession, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle: int):
+        self.spark, self.shingle, self.known = spark, shingle, None
+        self.shown = classes.select("class", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        self.texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+
+    def of(self, wanted: DataFrame) -> DataFrame:
+        """(class, set) of the classes in ``wanted``; a set is its hashes in ascending order."""
+        shingle = self.shingle
+
+        @F.pandas_udf("binary")
+        def hashes(values: pd.Series) -> pd.Series:
+            return values.map(lambda t: shingle_hashes(t, shingle).tobytes())
+
+        missing = wanted if self.known is None else wanted.join(self.known.select("class"), "class", "left_anti")
+        shown = stage_table(self.spark, self.shown.join(missing, "class", "left_semi"), "shown")
+        texts = self.texts.join(shown, self.texts["doc_id"].eqNullSafe(shown["_id"]) & (F.xxhash64("text") == shown["_hash"]))
+        found = stage_table(self.spark, texts.dropDuplicates(["class"]).select("class", hashes("text").alias("set")), "sets")
+        self.known = found if self.known is None else self.known.unionByName(found)
+        return self.known.join(wanted, "class", "left_semi")
+
+
+def verified_links(spark: SparkSession, pairs: DataFrame, sets: ClassSets, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose whole sets are at least ``percent`` similar."""
     pairs = stage_table(spark, pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    shown = classes.join(wanted, "class", "left_semi").select("class", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    texts = texts.join(shown, texts["doc_id"].eqNullSafe(shown["_id"]) & (F.xxhash64(texts["text"]) == shown["_hash"]))
-
-    @F.pandas_udf("binary")
-    def hashes(values: pd.Series) -> pd.Series:
-        return values.map(lambda t: shingle_hashes(t, shingle).tobytes())
+    wanted = stage_table(spark, pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "wanted")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -151,9 +171,9 @@ def verified_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, do
             return 100 * common >= percent * (x.size + y.size - common)
         return pd.Series([one(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    sets = stage_table(spark, texts.dropDuplicates(["class"]).select("class", hashes("text").alias("set")), "sets")
-    return (pairs.join(sets.select(F.col("class").alias("b"), F.col("set").alias("right")), "b")
-            .join(sets.select(F.col("class").alias("a"), F.col("set").alias("left")), "a")
+    known = sets.of(wanted)
+    return (pairs.join(known.select(F.col("class").alias("b"), F.col("set").alias("right")), "b")
+            .join(known.select(F.col("class").alias("a"), F.col("set").alias("left")), "a")
             .where(similar("left", "right")).select("a", "b"))
 
 
@@ -167,9 +187,11 @@ def _near(percent: int, size: str, other_size: str, at: str, other_at: str) -> C
 def class_links(spark: SparkSession, sets: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle: int,
                 percent: int, rounds: int = 3) -> DataFrame:
     """Links between classes whose connected components are those of all similar pairs."""
+    whole = ClassSets(spark, classes, docs, doc_id, text, shingle)
+
     def verify(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return stage_table(spark, verified_links(spark, ordered, classes, docs, doc_id, text, shingle, percent), "links")
+        return stage_table(spark, verified_links(spark, ordered, whole, percent), "links")
 
     groups = stage_table(spark, sets.where("n > 0").groupBy("grp").agg(
         F.min("class").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
