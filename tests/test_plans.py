@@ -1,6 +1,10 @@
 """Physical plan checks: pushdown, pruning and no Python in the sales path."""
 
 from strata.operators import sales as S
+from strata.operators.audit import constraint_violations
+from strata.operators.ml import cancellation_risk
+from strata.operators.versions import version_difference
+from strata.plans.common import sources
 
 
 def plan_of(df):
@@ -14,3 +18,43 @@ def test_status_filter_and_pruning_reach_the_scan(spark, small_dir):
     assert "EqualTo(status,concluido)" in plan
     assert "ReadSchema: struct<customer_id:bigint>" in plan   # customers pruned to the key
     assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_unchanged_rows_of_two_versions_are_not_shuffled(spark):
+    before = spark.range(1000).selectExpr("id", "concat('name ', id) AS name")
+    after = before.where("id <> 7")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = version_difference(before, after)
+        assert changed.collect() == [(7, "name 7", 1, 0)]
+        plan = changed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def below(plan, node):
+    """The parts of a printed plan that feed the nodes whose line holds ``node``."""
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for i in (i for i, line in enumerate(lines) if node in line):
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        yield "\n".join(lines[i + 1:end])
+
+
+def test_product_texts_are_not_shuffled_with_order_lines(spark, small_dir):
+    sales = S.silver_sales(*sources(spark, small_dir, "order_items", "shop_orders", "products", "customers"))
+    plan = sales._jdf.queryExecution().optimizedPlan().toString()
+    assert "category" not in list(below(plan, "Join Inner"))[1]
+
+
+def test_rows_are_written_out_after_the_joins_of_the_constraint_check(spark, small_dir):
+    names = {"customers": "customers", "products": "products", "orders": "shop_orders", "order_items": "order_items"}
+    broken = constraint_violations(dict(zip(names, sources(spark, small_dir, *names.values()))))
+    feeding = list(below(broken._jdf.queryExecution().optimizedPlan().toString(), "Join LeftAnti"))
+    assert len(feeding) == 3 and not any("to_json" in p.lower() or "structstojson" in p.lower() for p in feeding)
+
+
+def test_order_features_are_worked_out_once(spark, small_dir):
+    scored, _ = cancellation_risk(*sources(spark, small_dir, "shop_orders", "order_items", "products", "customers"))
+    assert not any("order_items.parquet" in f for f in scored.inputFiles())
