@@ -2,7 +2,7 @@
 
 from strata.operators import sales as S
 from strata.operators.audit import constraint_violations
-from strata.operators.ml import cancellation_risk
+from strata.operators.ml import cancellation_risk, product_recommendations
 from strata.operators.versions import version_difference
 from strata.plans.common import sources
 
@@ -58,3 +58,18 @@ def test_rows_are_written_out_after_the_joins_of_the_constraint_check(spark, sma
 def test_order_features_are_worked_out_once(spark, small_dir):
     scored, _ = cancellation_risk(*sources(spark, small_dir, "shop_orders", "order_items", "products", "customers"))
     assert not any("order_items.parquet" in f for f in scored.inputFiles())
+
+
+def test_recommendation_candidates_are_not_shuffled(spark, small_dir):
+    sales = S.silver_sales(*sources(spark, small_dir, "order_items", "shop_orders", "products", "customers"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(product_recommendations(sales))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+
+
+def test_a_published_table_has_as_many_files_as_its_source_needs(spark, small_dir):
+    from strata.plans.lifecycle import run_path_table_scan
+    assert len(run_path_table_scan(spark, small_dir).inputFiles()) == sources(spark, small_dir, "order_items")[0].rdd.getNumPartitions()
