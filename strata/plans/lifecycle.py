@@ -88,7 +88,7 @@ def run_path_table_scan(spark: SparkSession, source_dir: str, lake_root: str | N
     """Publish bronze order_items, unregister it, then read it by path."""
     lake = open_lake(spark, lake_root)
     (items,) = sources(spark, source_dir, "order_items")
-    lake.publish_declared(items.repartition(4), "bronze", "order_items", ORDER_ITEMS_DECLARED)
+    lake.publish_declared(items, "bronze", "order_items", ORDER_ITEMS_DECLARED)
     lake.unregister("bronze", "order_items")
     return lake.read_table("bronze", "order_items")
 
