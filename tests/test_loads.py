@@ -74,6 +74,18 @@ def test_landing_names_compare_as_text(spark, lake):
     assert lake.list_landing().count() == 4 and lake.list_landing("b").count() == 0
 
 
+def test_landing_is_listed_by_tasks_with_hidden_files_and_without_folders(spark, lake):
+    import os
+    os.makedirs(f"{lake.landing_root}/folder")
+    for name in ("a.csv", "_a.csv", ".a", "b._COPYING_", "a, b%20é.json", "folder/inside.csv"):
+        with open(f"{lake.landing_root}/{name}", "w", encoding="utf-8") as file:
+            file.write("12")
+    listed = lake.list_landing()
+    assert listed.inputFiles()      # found by Spark, not row by row beforehand
+    assert sorted(map(tuple, listed.collect())) == sorted(
+        (name, 2) for name in ("a.csv", "_a.csv", ".a", "b._COPYING_", "a, b%20é.json"))
+
+
 def gold_rows(df):
     return sorted(map(tuple, df.collect()))
 
