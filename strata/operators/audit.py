@@ -56,13 +56,14 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     found = []
     for name, df in tables.items():
         key = df.columns[0]
-        row = df.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"), "*")
+        # Written out after the joins, so that these shuffle the columns and not the longer text.
+        row = [F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row")]
         nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), c) for c in df.columns]), lambda c: c.isNotNull())
-        found.append(row.select("table_name", F.explode(nulls).alias("column_name"), F.lit("not_null").alias("rule"), "row"))
+        found.append(df.select(row[0], F.explode(nulls).alias("column_name"), F.lit("not_null").alias("rule"), row[1]))
         # Copies are counted map-side; only keys that repeat are joined back.
         repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
             F.count("*").alias("n")).where("n > 1").drop("n")
-        firsts = (row.join(repeated, F.col(key) == F.col("_key"))
+        firsts = (df.join(repeated, F.col(key) == F.col("_key")).select("_key", *row)
                   .groupBy("table_name", "_key", "row").agg(F.count("*").alias("copies")))
         least = firsts.groupBy("_key").agg(F.min("row").alias("kept"))
         extra = firsts.join(least, "_key").withColumn("copies", F.col("copies") - (F.col("row") == F.col("kept")).cast("int"))
@@ -70,8 +71,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                                                       F.explode(F.expr("sequence(1L, copies)")).alias("_copy")).drop("_copy"))
         for _, column, other in (r for r in REFERENCES if r[0] == name and r[2] in tables):
             keys = tables[other].select(F.col(tables[other].columns[0]).alias("_key")).distinct()
-            found.append(row.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti").select(
-                "table_name", F.lit(column).alias("column_name"), F.lit("references").alias("rule"), "row"))
+            found.append(df.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti").select(
+                row[0], F.lit(column).alias("column_name"), F.lit("references").alias("rule"), row[1]))
     return reduce(DataFrame.unionByName, found)
 
 
