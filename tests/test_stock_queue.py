@@ -106,3 +106,10 @@ def test_buyers_across_months(spark, medium_dir, duck_medium):
     for (a, b), r in got.items():
         either = len(months[a] | months[b])
         assert abs(r.buyers_either - either) <= 0.05 * either and abs(r.buyers_both - len(months[a] & months[b])) <= 0.05 * either
+
+
+def test_only_pending_orders_of_the_snapshot_enter_the_waits(spark, small_dir, monkeypatch):
+    seen, build = [], stock.order_history_balanced
+    monkeypatch.setattr(stock, "order_history_balanced", lambda orders, changes: seen.append(orders) or build(orders, changes))
+    stock.run_pending_wait_causes(spark, small_dir)
+    assert [r.status for r in seen[0].select("status").distinct().collect()] == ["pendente"]
