@@ -38,35 +38,47 @@ def min_count(min_support: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * n))
 
 
-def _fpgrowth(baskets: DataFrame, count: int, n: int, min_confidence: float = 0.0):
-    """Fit FP-growth so that exactly the itemsets with freq >= count are found."""
-    support = (count - 0.5) / n if n else 1.0
-    return FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+def _itemsets(sales: DataFrame, min_support: float) -> tuple[DataFrame, int]:
+    """(every frequent itemset as ascending items and freq, the number of orders).
+
+    Single products are counted directly.  FP-growth then only gets what can hold
+    a larger set: the frequent products of orders with two or more of them.
+    """
+    spark = sales.sparkSession
+    baskets = _stored_transactions(sales)
+    n = baskets.count()
+    least = min_count(min_support, n)
+    lines = baskets.select("order_id", F.explode("items").alias("item"))
+    singles = stage_table(spark, lines.groupBy("item").agg(F.count("*").alias("freq")).where(F.col("freq") >= least), "frequent_items")
+    shared = (lines.join(singles.select("item"), "item").groupBy("order_id").agg(F.collect_list("item").alias("items"))
+              .where(F.size("items") > 1).checkpoint(eager=True))
+    m = shared.count()
+    # Half an order below the limit, so that no rounding moves it; nothing is frequent if all orders are too few.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / m) if m else 1.0).fit(shared)
+    larger = model.freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 1))
+    found = singles.select(F.array("item").alias("items"), "freq").unionByName(
+        larger.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")))
+    return stage_table(spark, found, "itemsets"), n
 
 
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every itemset held by at least min_support x N orders: items, size, freq."""
-    baskets = _stored_transactions(sales)
-    n = baskets.count()
-    c = min_count(min_support, n)
-    model = _fpgrowth(baskets, c, n)
-    return (model.freqItemsets.where(F.col("freq") >= c)
-            .select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-                    F.col("freq").cast("bigint").alias("freq")))
+    return _itemsets(sales, min_support)[0].select("items", F.size("items").cast("int").alias("size"), "freq")
 
 
 def association_rules(sales: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from the frequent itemsets, with
     confidence >= min_confidence, lift and support."""
-    baskets = _stored_transactions(sales)
-    n = baskets.count()
-    model = _fpgrowth(baskets, min_count(min_support, n), n, min_confidence)
-    rules = model.associationRules
-    return rules.select(F.array_sort("antecedent").alias("antecedent"),
-                        F.col("consequent")[0].alias("consequent"),
-                        F.col("confidence").cast("double").alias("confidence"),
-                        F.col("lift").cast("double").alias("lift"),
-                        F.col("support").cast("double").alias("support"))
+    itemsets, n = _itemsets(sales, min_support)
+    total = F.lit(float(n))
+    whole = itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    whole = whole.withColumn("antecedent", F.array_except("items", F.array("consequent")))
+    before = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("n_antecedent"))
+    after = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("n_consequent"))
+    confidence = F.col("freq") / F.col("n_antecedent")
+    return (whole.join(before, "antecedent").join(after, "consequent").where(confidence >= min_confidence)
+            .select("antecedent", "consequent", confidence.alias("confidence"),
+                    (confidence / (F.col("n_consequent") / total)).alias("lift"), (F.col("freq") / total).alias("support")))
 
 
 def product_pair_affinity(sales: DataFrame, min_orders: int = 10) -> DataFrame:

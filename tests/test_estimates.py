@@ -104,6 +104,24 @@ def test_itemsets_and_rules_match_brute_force(spark, small_dir):
         assert math.isclose(r.confidence, conf) and math.isclose(r.lift, lift) and math.isclose(r.support, sup)
 
 
+def test_only_orders_with_several_frequent_products_are_mined(spark, monkeypatch):
+    orders = {1: [1, 2], 2: [1, 2, 5], 3: [1, 3], 4: [4], 5: [2]}
+    sales = spark.createDataFrame([(o, p) for o, products in orders.items() for p in products], "order_id long, product_id long")
+    mined = []
+
+    class Watched(B.FPGrowth):
+        def fit(self, baskets):
+            mined.extend(sorted(r["items"]) for r in baskets.collect())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(B, "FPGrowth", Watched)
+    found = {tuple(r["items"]): r.freq for r in B.frequent_itemsets(sales, 0.4).collect()}
+    assert found == {(1,): 3, (2,): 3, (1, 2): 2} and mined == [[1, 2], [1, 2]]
+    # Nothing is mined where no order holds two frequent products.
+    assert {tuple(r["items"]): r.freq for r in B.frequent_itemsets(sales, 0.6).where("size = 1").collect()} == {(1,): 3, (2,): 3}
+    assert B.association_rules(sales.where("order_id > 3"), 0.4).count() == 0
+
+
 def test_recommendations_match_full_scoring(spark, small_dir):
     t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("order_items", "shop_orders", "products", "customers")}
     silver = S.silver_sales(t["order_items"], t["shop_orders"], t["products"], t["customers"])
