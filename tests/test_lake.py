@@ -250,3 +250,11 @@ def test_dropped_landing_files_are_listed_by_prefix(spark, lake):
     listed = lambda prefix: sorted(r.table_name for r in lake.inventory(["landing"], prefix).collect())
     assert listed("") == ["Estoque_1.csv", "estoque_1.csv", "estoque_2.csv"]
     assert listed("estoque_1") == ["estoque_1.csv"] and listed("%") == []
+
+
+def test_tables_are_packed_tighter_than_by_default(spark, lake, tmp_path):
+    words = spark.range(0, 50_000, 1, 1).selectExpr("id", "concat('customer ', id * 7919 % 50000) AS name")
+    words.write.parquet(f"{tmp_path}/plain", compression="snappy")
+    lake.publish(words, "bronze", "packed")
+    plain = sum(p.stat().st_size for p in (tmp_path / "plain").glob("*.parquet"))
+    assert lake.file_sizes("bronze", "packed")[1] < 0.8 * plain
