@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import identity as I
 from strata.operators import quality as Q
+from strata.session import configure
 
 
 def test_identity_with_one_hot_email(spark):
@@ -47,3 +48,12 @@ def test_history_of_a_hot_order_is_split_and_numbered_exactly(spark):
     assert sorted(balanced.collect(), key=repr) == sorted(C.order_history_with_ids(snap, changes).collect(), key=repr)
     hot = balanced.where("order_id = 1")
     assert hot.count() == 3001 and hot.agg(F.max("version")).first()[0] == 3001
+
+
+def test_large_tables_are_read_and_shuffled_in_more_tasks_not_larger_ones(spark, tmp_path):
+    configure(spark)
+    path = f"{tmp_path}/noise"
+    spark.range(0, 12_000_000, 1, 1).select(F.rand(1).alias("x")).write.parquet(path)      # about 96 MB in one file
+    noise = spark.read.parquet(path)
+    assert noise.rdd.getNumPartitions() >= 6
+    assert noise.repartition("x").rdd.getNumPartitions() == 8      # as many as there are; 64 MB each would give fewer
