@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import identity as I
 from strata.operators import quality as Q
+from strata.plans.common import sources
 from strata.session import configure
 
 
@@ -57,3 +58,13 @@ def test_large_tables_are_read_and_shuffled_in_more_tasks_not_larger_ones(spark,
     noise = spark.read.parquet(path)
     assert noise.rdd.getNumPartitions() >= 6
     assert noise.repartition("x").rdd.getNumPartitions() == 8      # as many as there are; 64 MB each would give fewer
+
+
+def test_shuffles_of_large_tables_have_more_partitions_not_larger_ones(spark, tmp_path):
+    own = spark.newSession()        # keeps its settings to itself
+    own.range(0, 6_000_000, 1, 4).select(F.rand(1).alias("x")).write.parquet(f"{tmp_path}/order_items.parquet")     # about 48 MB
+    own.range(10).write.parquet(f"{tmp_path}/products.parquet")
+    items, _ = sources(own, str(tmp_path), "order_items", "products")
+    sources(own, str(tmp_path), "products")      # a small table read later takes nothing back
+    rows = items.groupBy("x").count().groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.count("*")).first()
+    assert rows[0] < 600_000 and rows[1] > 8
