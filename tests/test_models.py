@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from strata.functions.types import coerce_date_columns, lake_type, normalize_types
+from strata.operators import ml as M
 from strata.operators import sales as S
 from strata.operators import stock as K
 
@@ -81,3 +82,13 @@ def test_coerce_date_columns_only_touches_timestamp_named_date(spark):
     out = coerce_date_columns(df)
     assert [t for _, t in out.dtypes] == ["date", "timestamp_ntz", "string", "timestamp_ntz"]
     assert out.first().order_date == dt.date(2025, 3, 1)
+
+
+def test_daily_units_add_up_without_sorting_all_lines(spark, capsys):
+    days = [dt.date(2025, 3, d) for d in (1, 2, 3)]
+    lines = [("a", days[0], 2), ("a", days[2], 3), ("a", days[2], 4), ("", days[1], 5), (None, days[1], 6), (None, days[1], None)]
+    daily = M.daily_units(spark.createDataFrame(lines, "product_category string, order_date date, quantity int"))
+    assert {(r.product_category, r.order_date): r.units for r in daily.collect()} == {
+        ("a", days[0]): 2.0, ("a", days[1]): 0.0, ("a", days[2]): 7.0, ("", days[1]): 5.0, (None, days[1]): 6.0}
+    daily.explain()
+    assert "HashAggregate" in (plan := capsys.readouterr().out) and "SortAggregate" not in plan
