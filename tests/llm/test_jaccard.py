@@ -70,6 +70,29 @@ def test_the_limit_is_exact(spark):
     assert [r[2] for r in result(spark, rows, 1, 85)] == [1, 1, 3, 4]
 
 
+def test_copies_that_are_too_different_are_seldom_compared(spark, monkeypatch):
+    # Made-up text: each copy is a few edits too far from most others, so that all 28,680 pairs come close to the limit.
+    rng = random.Random(7)
+    text = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(240):
+        copy = list(text)
+        for at in rng.sample(range(4, 146), 2):
+            copy[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    compared, stage = [], J.stage_table
+
+    def counted(session, df, name):
+        out = stage(session, df, name)
+        if name == "pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(J, "stage_table", counted)
+    assert result(spark, rows, 4, 85) == expected(rows, 4, 85)
+    assert 0 < sum(compared) < 10_000
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_whole_tables_equal_all_pairs(spark, data_root, table):
     folder = os.path.join(data_root, table)
