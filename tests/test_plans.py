@@ -1,6 +1,7 @@
 """Physical plan checks: pushdown, pruning and no Python in the sales path."""
 
 from strata.operators import sales as S
+from strata.operators.analytics import sales_by_month_category_rollup
 from strata.operators.audit import constraint_violations
 from strata.operators.ml import cancellation_risk, product_recommendations
 from strata.operators.versions import version_difference
@@ -73,3 +74,15 @@ def test_recommendation_candidates_are_not_shuffled(spark, small_dir):
 def test_a_published_table_has_as_many_files_as_its_source_needs(spark, small_dir):
     from strata.plans.lifecycle import run_path_table_scan
     assert len(run_path_table_scan(spark, small_dir).inputFiles()) == sources(spark, small_dir, "order_items")[0].rdd.getNumPartitions()
+
+
+def test_an_order_counts_in_each_of_its_months_and_once_in_total(spark):
+    # Made-up rows: order 1 was extracted twice, with dates in two months.
+    sales = spark.createDataFrame(
+        [(1, "2025-01-05", "a", 1, 2.5), (1, "2025-01-05", "a", 2, None), (1, "2025-02-01", "a", 1, 2.5), (1, "2025-01-05", None, 1, 1.0),
+         (2, "2025-01-09", "b", 1, 0.1)], "order_id long, day string, product_category string, quantity long, item_total double")
+    rows = sales_by_month_category_rollup(sales.withColumn("order_date", sales["day"].cast("date"))).collect()
+    assert sorted((str(r.month)[:7], str(r.product_category), r.level, r.units, r.receita, r.orders) for r in rows) == [
+        ("2025-01", "None", "month", 5, 3.6, 2), ("2025-01", "None", "month_category", 1, 1.0, 1), ("2025-01", "a", "month_category", 3, 2.5, 1),
+        ("2025-01", "b", "month_category", 1, 0.1, 1), ("2025-02", "None", "month", 1, 2.5, 1), ("2025-02", "a", "month_category", 1, 2.5, 1),
+        ("None", "None", "total", 6, 6.1, 2)]
