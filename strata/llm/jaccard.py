@@ -213,7 +213,7 @@ def _other(df: DataFrame) -> DataFrame:
 
 
 def class_links(spark: SparkSession, sets: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle: int,
-                percent: int, rounds: int = 3) -> DataFrame:
+                percent: int, rounds: int = 2) -> DataFrame:
     """Links between classes whose connected components are those of all similar pairs."""
     checked = []
 
